@@ -82,7 +82,7 @@ def take_with_replacement(df: DataFrame, n: int, seed: int, key: str, by: Sequen
     in ``key`` order. Adds ``draw``; a record can be drawn more than once.
     """
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_c"))
-    draws = counts.select(*by, "_c", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).cast("bigint").alias("draw"))
+    draws = counts.select(*by, "_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias("draw"))
     draws = draws.select(
         *by, "draw", F.floor(keyed_uniform(seed, 0, F.col("draw")) * F.col("_c")).cast("bigint").alias("_pos")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import keyed_uniform_sql
 from tessera.functions.text import number_text
 from tessera.operators import algebra, profile, sampling, stepped, tiles
-from tessera.session import output_root
+from tessera.session import output_dir
 from tessera.sources.matrices import named_matrices
 
 BY = ["mat"]
@@ -123,7 +123,7 @@ def entries_csv_lines(a: DataFrame) -> DataFrame:
 
 def write_entries_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV folder per matrix (``mat=<name>``) and return what was written."""
-    path = out_dir or f"{output_root(spark)}/entries_csv-{spark.sparkContext.applicationId}"
+    path = out_dir or output_dir(spark, "entries-csv")
     entries_csv_lines(cells(spark, data_dir)).write.mode("errorifexists").partitionBy("mat").text(path)
     written = spark.read.option("basePath", path).text(path)
     return written.select(F.col("mat").cast("string").alias("mat"), F.col("value").alias("line"))

@@ -66,3 +66,8 @@ def output_root(spark: SparkSession) -> str:
     application writes its outputs to fresh folders.
     """
     return f"{checkpoint_root(spark)}/tessera-out"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new output folder path for one job run."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
