@@ -123,7 +123,7 @@ def parse_columns(clean: Column, index_base: Column, n_features: Column) -> dict
 
 
 def number_lines(
-    current: DataFrame, catalog: DataFrame, bucket_bytes: int = DEFAULT_BUCKET_BYTES
+    current: DataFrame, catalog: DataFrame, bucket_bytes: int = DEFAULT_BUCKET_BYTES, per_file: bool = False
 ) -> DataFrame:
     """Classify, deduplicate, parse and number the current lines.
 
@@ -131,7 +131,9 @@ def number_lines(
     possibly with exact repeats. Returns one row per distinct physical line:
     ``dataset, path, file_mtime, byte_offset, registered, kind, i, status,
     label, indices, vals``. ``i`` is set for data lines of registered
-    datasets; ``indices``/``vals`` for their good lines.
+    datasets; ``indices``/``vals`` for their good lines. With ``per_file``
+    the numbers restart at 0 in every file instead of running on through the
+    dataset.
     """
     cat = catalog.select(
         "dataset",
@@ -173,7 +175,8 @@ def number_lines(
     counts = df.groupBy("dataset", "path", "bucket").agg(
         F.sum((F.col("kind") == "data").cast("bigint")).alias("n")
     )
-    before = Window.partitionBy("dataset").orderBy("path", "bucket").rowsBetween(
+    scope = ["dataset", "path"] if per_file else ["dataset"]
+    before = Window.partitionBy(*scope).orderBy("path", "bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
