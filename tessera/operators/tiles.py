@@ -19,11 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CELL = T.StructType(
-    [T.StructField("r", T.IntegerType()), T.StructField("c", T.IntegerType()), T.StructField("v", T.DoubleType())]
-)
-
-
 def to_blocks(
     cells: DataFrame,
     by: Sequence[str] = (),
@@ -55,7 +50,11 @@ def to_blocks(
         .groupBy(*by, "bi", "bj")
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     )
-    return tiles.join(shape, list(by)).select(
+    # a constant key joins the one-row shape of a matrix without grouping keys
+    keys = list(by) or ["_all"]
+    if not by:
+        tiles, shape = tiles.withColumn("_all", F.lit(0)), shape.withColumn("_all", F.lit(0))
+    return tiles.join(shape, keys).select(
         *by,
         "bi",
         "bj",

@@ -19,27 +19,31 @@ def _finite_decimal(text: str):
     return x if math.isfinite(x) else None
 
 
-def read(lines: pd.DataFrame, catalog: pd.DataFrame):
-    """Returns (cells, labels, bad, files) as pandas frames."""
+def read(lines: pd.DataFrame, catalog: pd.DataFrame, per_file: bool = False):
+    """Returns (cells, labels, bad, files) as pandas frames; with ``per_file``
+    also the cells numbered by line within their file."""
     cat = {r.dataset: r for r in catalog.itertuples()}
     latest = lines.groupby("path").file_mtime.max()
     cur = lines[lines.file_mtime == lines.path.map(latest)]
     cur = cur.drop_duplicates(["path", "file_mtime", "byte_offset"])
     cur = cur.sort_values(["dataset", "path", "byte_offset"])
-    cells, labels, bad, files = [], [], [], {}
+    cells, labels, bad, files, file_cells = [], [], [], {}, []
     counters: dict[str, int] = {}
+    file_counters: dict[str, int] = {}
     for r in cur.itertuples():
         f = files.setdefault(r.path, [r.dataset, r.path, r.file_mtime, 0, 0, 0])
         f[3] += 1
         text = r.line
         if text.endswith("\r"):
             text = text[:-1]
-        if text.startswith("﻿"):
+        if text.startswith("\ufeff"):
             text = text[1:]
         toks = [t for t in re.split(r"[ \t]+", text) if t != ""]
         if not toks or toks[0].startswith("#"):
             continue
         f[4] += 1
+        line_no = file_counters.get(r.path, 0)
+        file_counters[r.path] = line_no + 1
         c = cat.get(r.dataset)
         base = int(c.index_base) if c is not None else 1
         nf = None if c is None or pd.isna(c.n_features) else int(c.n_features)
@@ -72,11 +76,14 @@ def read(lines: pd.DataFrame, catalog: pd.DataFrame):
             summed[j] = summed.get(j, 0.0) + v
         for j, v in summed.items():
             cells.append((r.dataset, i, j, v))
+            file_cells.append((r.dataset, r.path, line_no, j, v))
     versions = lines.groupby("path").file_mtime.nunique()
     files_df = pd.DataFrame(
         [(d, p, m, int(versions[p]), n, nd, nb) for d, p, m, n, nd, nb in files.values()],
         columns=["dataset", "path", "file_mtime", "n_versions", "n_lines", "n_data_lines", "n_bad"],
     )
+    if per_file:
+        return pd.DataFrame(file_cells, columns=["dataset", "path", "line_no", "j", "v"])
     return (
         pd.DataFrame(cells, columns=["dataset", "i", "j", "v"]),
         pd.DataFrame(labels, columns=["dataset", "i", "label"]),
