@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import collect_pandas
+
 # Element budget of one broadcast set of vectors (8 bytes each).
 MAX_BROADCAST_ELEMENTS = 1 << 27
 
@@ -83,7 +85,7 @@ def gradient_pass(rows: DataFrame, vectors: dict[int, np.ndarray], subtract_labe
         parts = rows.select("key", "label", "indices", "vals").mapInArrow(
             gradient_parts(bc, subtract_label), GRADIENT_SCHEMA
         )
-        summed = parts.groupBy("key", "j").agg(F.sum("g").alias("g")).toPandas()
+        summed = collect_pandas(parts.groupBy("key", "j").agg(F.sum("g").alias("g")))
     finally:
         bc.unpersist()
     out = {}
@@ -155,12 +157,11 @@ def sse_pass(rows: DataFrame, iterates: dict[int, np.ndarray]) -> dict[int, np.n
         }
         bc = sc.broadcast(chunk)
         try:
-            sums = (
+            sums = collect_pandas(
                 rows.select("key", "label", "indices", "vals")
                 .mapInArrow(sse_parts(bc), SSE_SCHEMA)
                 .groupBy("key", "k")
                 .agg(F.sum("sse").alias("sse"))
-                .toPandas()
             )
         finally:
             bc.unpersist()

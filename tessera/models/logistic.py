@@ -16,41 +16,64 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_uniform
+from tessera.session import collect_pandas
 
 FLIP_SEED = 7
 
 
-@F.udf(VectorUDT())
-def _sparse_vector(size, indices, vals):
-    return SparseVector(int(size), list(indices), list(vals))
+def _compact_vectors(used_broadcast):
+    """Row-at-a-time helper: a sparse vector over the used features plus the bias."""
 
+    @F.udf(VectorUDT())
+    def build(indices, vals, flip):
+        used = used_broadcast.value
+        pos = np.searchsorted(used, np.asarray(indices, dtype=np.int64)).tolist() + [len(used)]
+        values = list(vals) + [1.0]
+        if flip:
+            values = [-x for x in values]
+        return SparseVector(len(used) + 1, pos, values)
 
-def training_frame(rows: DataFrame, width: Column) -> DataFrame:
-    """``features`` (with the bias at index ``width``) and ``target``, half of the rows flipped."""
+    return build
+
+
+def training_frame(rows: DataFrame, used_broadcast) -> DataFrame:
+    """``features`` over the used features with the bias last, and ``target``;
+    about half of the rows are flipped to ``(−x, 1 − c)``."""
     flip = keyed_uniform(FLIP_SEED, 0, F.col("i")) < F.lit(0.5)
     c = (F.col("label") > 0).cast("double")
-    idx = F.concat(F.col("indices").cast("array<int>"), F.array(width.cast("int")))
-    vals = F.concat(F.col("vals"), F.array(F.lit(1.0)))
-    signed = F.when(flip, F.transform(vals, lambda x: -x)).otherwise(vals)
     return rows.select(
-        _sparse_vector(width + 1, idx, signed).alias("features"),
+        _compact_vectors(used_broadcast)(F.col("indices"), F.col("vals"), flip).alias("features"),
         F.when(flip, 1.0 - c).otherwise(c).alias("target"),
     )
 
 
 def fit(rows: DataFrame, d: int, reg: float = 0.1, max_iter: int = 100, tol: float = 1e-9):
-    """Fit one problem; returns (weights of length d + 1, objective history)."""
-    frame = training_frame(rows, F.lit(d))
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0,
-        fitIntercept=False, standardization=False, maxIter=max_iter, tol=tol,
-    )
-    model = lr.fit(frame)
-    return model.coefficients.toArray(), list(model.summary.objectiveHistory)
+    """Fit one problem; returns (weights of length d + 1, objective history).
+
+    The optimiser works only on the features that occur in ``rows``: the loss
+    does not depend on the others, so from zero their penalised weights stay 0.
+    """
+    used = collect_pandas(rows.select(F.explode("indices").alias("j")).distinct())["j"]
+    used = np.sort(used.to_numpy(dtype=np.int64))
+    sc = rows.sparkSession.sparkContext
+    bc = sc.broadcast(used)
+    try:
+        lr = LogisticRegression(
+            featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0,
+            fitIntercept=False, standardization=False, maxIter=max_iter, tol=tol,
+        )
+        model = lr.fit(training_frame(rows, bc))
+    finally:
+        bc.unpersist()
+    compact = model.coefficients.toArray()
+    w = np.zeros(d + 1)
+    w[used] = compact[:-1]
+    w[d] = compact[-1]
+    return w, list(model.summary.objectiveHistory)
 
 
 def objective_parts(rows: DataFrame, weights: DataFrame, intercept: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@ exact ROC area, the whole train-and-evaluate job, and the embedding model."""
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.models import logistic
 from tessera.operators import sampling
 from tessera.plans.datasets import rows as good_rows
-from tessera.session import output_dir
+from tessera.session import collect_pandas, frame_from_pandas, output_dir
 from tessera.sources.libsvm import ingested
 from tessera.sources.matrices import embedding_rows
 from tessera.sources.tables import read_table
@@ -27,10 +28,23 @@ def _binary_training(spark: SparkSession, data_dir: str):
     ing = ingested(spark, data_dir)
     binary = ing.catalog.where(F.col("label_kind") == "binary").select("dataset")
     rows = sampling.split(good_rows(ing), [0.6, 0.4], 11, ["i"]).join(binary, "dataset").join(ing.widths(), "dataset")
-    fits = rows.where(F.col("split") == 0).groupBy("dataset", "d").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    fits = collect_pandas(rows.where(F.col("split") == 0).groupBy("dataset", "d").agg(F.count(F.lit(1)).alias("n")))
     return rows, fits.sort_values("dataset")
 
 
+_FITS: dict[tuple[str, str], dict] = {}
+
+
+def _fitted(spark: SparkSession, data_dir: str):
+    """Training rows and the fitted model of every binary dataset, fitted once per
+    application and data folder."""
+    rows, fits = _binary_training(spark, data_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _FITS:
+        _FITS[key] = _fit_all(rows, fits)
+    return rows, _FITS[key]
+
+
 def _fit_all(rows: DataFrame, fits: pd.DataFrame, parallel: int = 4):
     """Fit every dataset; independent fits run as concurrent Spark jobs."""
 
@@ -50,19 +64,18 @@ def _weights_frame(spark: SparkSession, results) -> DataFrame:
     ]
     cols = {"dataset": "object", "j": "int64", "w": "float64", "is_intercept": "bool"}
     pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame({c: pd.Series(dtype=t) for c, t in cols.items()})
-    return spark.createDataFrame(pdf.astype(cols), "dataset string, j bigint, w double, is_intercept boolean")
+    return frame_from_pandas(spark, pdf.astype(cols), "dataset string, j bigint, w double, is_intercept boolean")
 
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights (bias last, penalised) per binary dataset, trained on its 60% split."""
-    rows, fits = _binary_training(spark, data_dir)
-    return _weights_frame(spark, _fit_all(rows, fits))
+    _, results = _fitted(spark, data_dir)
+    return _weights_frame(spark, results)
 
 
 def logreg_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training objective after each optimiser iteration, per binary dataset."""
-    rows, fits = _binary_training(spark, data_dir)
-    results = _fit_all(rows, fits)
+    _, results = _fitted(spark, data_dir)
     recs = [(ds, it, float(loss)) for ds, (_, _, hist) in results.items() for it, loss in enumerate(hist)]
     return spark.createDataFrame(recs, "dataset string, iter int, loss double")
 
@@ -91,8 +104,7 @@ def logreg_train_eval(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes the trained weights and the test scores under ``out_dir``.
     """
-    rows, fits = _binary_training(spark, data_dir)
-    results = _fit_all(rows, fits)
+    rows, results = _fitted(spark, data_dir)
     weights = _weights_frame(spark, results)
     root = out_dir or output_dir(spark, "logreg")
     weights.write.mode("errorifexists").partitionBy("dataset").parquet(f"{root}/weights")
@@ -126,10 +138,10 @@ def embedding_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = spark.createDataFrame(
         pd.DataFrame({"k": 0, "j": np.arange(64, dtype=np.int64), "w": w[:64]})
     )
-    bias = spark.createDataFrame(pd.DataFrame({"k": [0], "w": [float(w[64])]}))
-    parts = logistic.objective_parts(rows.withColumn("k", F.lit(0)), weights, bias, ["k"]).toPandas()
+    bias = frame_from_pandas(spark, pd.DataFrame({"k": [0], "w": [float(w[64])]}))
+    parts = collect_pandas(logistic.objective_parts(rows.withColumn("k", F.lit(0)), weights, bias, ["k"]))
     objective = logistic.penalised_objective(float(parts.loss_sum[0]), int(parts.n[0]), w, REG)
     pdf = pd.DataFrame(
         {"j": np.arange(65, dtype=np.int64), "w": w, "is_intercept": np.arange(65) == 64, "objective": objective}
     )
-    return spark.createDataFrame(pdf, "j bigint, w double, is_intercept boolean, objective double")
+    return frame_from_pandas(spark, pdf, "j bigint, w double, is_intercept boolean, objective double")

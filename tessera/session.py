@@ -71,3 +71,35 @@ def output_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new output folder path for one job run."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def collect_pandas(df):
+    """``df.toPandas()`` through Arrow batches, whatever the session default.
+
+    Used only for model-sized results (weights, statistics of one round).
+    """
+    spark = df.sparkSession
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        return df.toPandas()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def frame_from_pandas(spark: SparkSession, pdf, schema=None):
+    """``spark.createDataFrame(pdf)`` through Arrow, for model-sized tables."""
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        return spark.createDataFrame(pdf, schema) if schema is not None else spark.createDataFrame(pdf)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
