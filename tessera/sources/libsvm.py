@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import DECIMAL_PATTERN, TOKEN_PATTERN
+from tessera.functions.text import DECIMAL_PATTERN, FEATURES_PATTERN
 from tessera.session import scratch_dir
 from tessera.sources.tables import read_table
 
@@ -64,62 +64,59 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & (F.abs(x) < F.lit(_INF))
 
 
-def parse_columns(clean: Column, index_base: Column, n_features: Column) -> dict[str, Column]:
-    """Expressions that validate and parse one cleaned data line.
+def parse_lines(df: DataFrame, clean: str, index_base: str, n_features: str) -> DataFrame:
+    """Validate and parse the cleaned data line in column ``clean``.
 
-    Returns ``status`` (null for a good line), ``label`` and the row's
+    Adds ``status`` (null for a good line), ``label`` and the row's
     ``indices`` (0-based, ascending, unique) with matching summed ``vals``.
+    The work is staged as successive projections so that each intermediate
+    array is computed once per line (lambda expressions are not shared
+    between output columns otherwise).
     """
-    tokens = F.split(clean, r"[ \t]+")
-    label_tok = tokens[0]
-    feats = F.slice(tokens, 2, F.size(tokens) - 1)
-    label = label_tok.try_cast("double")
-    label_ok = label_tok.rlike(rf"\A{DECIMAL_PATTERN}\z") & _finite(label)
-
-    def token_ok(t: Column) -> Column:
-        return (
-            t.rlike(rf"\A{TOKEN_PATTERN}\z")
-            & F.substring_index(t, ":", 1).try_cast("bigint").isNotNull()
-            & _finite(F.substring_index(t, ":", -1).try_cast("double"))
-        )
-
-    tokens_ok = F.forall(feats, token_ok)
-    pairs = F.transform(
-        feats,
-        lambda t: F.struct(
-            (F.substring_index(t, ":", 1).try_cast("bigint") - index_base).alias("j"),
-            F.substring_index(t, ":", -1).try_cast("double").alias("v"),
+    base, nf = F.col(index_base), F.col(n_features)
+    df = df.withColumn("_toks", F.split(F.col(clean), r"[ \t]+"))
+    label_tok = F.col("_toks")[0]
+    df = df.withColumn(
+        "_label_ok", label_tok.rlike(rf"\A{DECIMAL_PATTERN}\z") & _finite(label_tok.try_cast("double"))
+    ).withColumn(
+        "_pairs",
+        F.transform(
+            F.slice(F.col("_toks"), 2, F.size("_toks") - 1),
+            lambda t: F.struct(
+                (F.substring_index(t, ":", 1).try_cast("bigint") - base).alias("j"),
+                F.substring_index(t, ":", -1).try_cast("double").alias("v"),
+            ),
         ),
     )
-    out_of_range = F.exists(
-        pairs, lambda p: (p["j"] < 0) | (n_features.isNotNull() & (p["j"] >= n_features))
-    )
-    status = (
-        F.when(~label_ok, F.lit(BAD_LABEL))
-        .when(~tokens_ok, F.lit(BAD_TOKEN))
-        .when(out_of_range, F.lit(OUT_OF_RANGE))
+    # One pattern over the whole line checks the syntax of every feature token;
+    # the per-token lambda only catches numbers that overflow.
+    syntax_ok = F.col(clean).rlike(rf"\A[^ \t]+{FEATURES_PATTERN}\z")
+    overflow = F.exists("_pairs", lambda p: p["j"].isNull() | ~_finite(p["v"]))
+    out_of_range = F.exists("_pairs", lambda p: (p["j"] < 0) | (nf.isNotNull() & (p["j"] >= nf)))
+    df = df.withColumn(
+        "status",
+        F.when(~F.col("_label_ok"), F.lit(BAD_LABEL))
+        .when(~syntax_ok | overflow, F.lit(BAD_TOKEN))
+        .when(out_of_range, F.lit(OUT_OF_RANGE)),
     )
     # Sort by index; a repeated index within a line is summed. The merge runs
     # only for the rare lines that repeat an index.
-    ordered = F.array_sort(pairs)
-    js = F.transform(ordered, lambda p: p["j"])
-    unique_js = F.array_distinct(js)
-    no_repeat = F.size(unique_js) == F.size(ordered)
+    good = F.col("status").isNull()
+    df = df.withColumn("_ordered", F.when(good, F.array_sort("_pairs")))
+    df = df.withColumn("_js", F.transform("_ordered", lambda p: p["j"])).withColumn(
+        "_ujs", F.array_distinct("_js")
+    )
+    no_repeat = F.size("_ujs") == F.size("_js")
     merged_vals = F.transform(
-        unique_js,
-        lambda u: F.aggregate(
-            F.filter(ordered, lambda p: p["j"] == u), F.lit(0.0), lambda acc, p: acc + p["v"]
-        ),
+        "_ujs",
+        lambda u: F.aggregate(F.filter("_ordered", lambda p: p["j"] == u), F.lit(0.0), lambda acc, p: acc + p["v"]),
+    )
+    return (
+        df.withColumn("label", F.when(F.col("_label_ok"), label_tok.try_cast("double")))
+        .withColumn("indices", F.when(no_repeat, F.col("_js")).otherwise(F.col("_ujs")))
+        .withColumn("vals", F.when(no_repeat, F.transform("_ordered", lambda p: p["v"])).otherwise(merged_vals))
+        .drop("_toks", "_label_ok", "_pairs", "_ordered", "_js", "_ujs")
     )
-    indices = F.when(no_repeat, js).otherwise(unique_js)
-    vals = F.when(no_repeat, F.transform(ordered, lambda p: p["v"])).otherwise(merged_vals)
-    good = status.isNull()
-    return {
-        "status": status,
-        "label": F.when(label_ok, label),
-        "indices": F.when(good, indices),
-        "vals": F.when(good, vals),
-    }
 
 
 def number_lines(
@@ -161,14 +158,12 @@ def number_lines(
     )
     df = df.join(cat, "dataset", "left").withColumn(
         "registered", F.coalesce(F.col("registered"), F.lit(False))
-    )
-    parsed = parse_columns(
-        F.col("clean"), F.coalesce(F.col("index_base"), F.lit(1)), F.col("n_features")
-    )
+    ).withColumn("index_base", F.coalesce(F.col("index_base"), F.lit(1).cast("bigint")))
     is_data = F.col("kind") == "data"
+    df = parse_lines(df.withColumn("clean", F.when(is_data, F.col("clean"))), "clean", "index_base", "n_features")
     df = df.select(
         "dataset", "path", "file_mtime", "byte_offset", "bucket", "r", "registered", "kind",
-        *[F.when(is_data, c).alias(name) for name, c in parsed.items()],
+        "status", "label", "indices", "vals",
     )
     # Materialise once: the per-range counts and the numbered rows both read it.
     df = df.checkpoint(eager=True)
