@@ -135,6 +135,12 @@ def libsvm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows(ingested(spark, data_dir))
 
 
+def rows_to_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack labelled sparse rows back into coordinate entries (inverse of packing)."""
+    packed = libsvm_rows(spark, data_dir).select("dataset", "i", "indices", "vals")
+    return algebra.unpack_rows(packed, BY).select("dataset", "i", F.col("j").cast("bigint").alias("j"), "v")
+
+
 def _widths(ing: Ingested) -> DataFrame:
     return ing.widths()
 

@@ -240,3 +240,7 @@ def test_export_train_test(spark, sf001, ref):
     labels = ref["labels"]
     assert len(got) == len(labels)
     assert all(got.split == [0 if u(11, 0, i) < 0.6 else 1 for i in got.i])
+
+
+def test_rows_to_entries_round_trip(spark, sf001, ref):
+    assert_frames_match(datasets.rows_to_entries(spark, sf001).toPandas(), ref["cells"], ["dataset", "i", "j"])
