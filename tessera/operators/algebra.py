@@ -8,7 +8,8 @@ zero, is kept as a cell.
 
 Products join on the contracted index and sum with ``groupBy``, which Spark
 plans as a partial (map-side) and a final aggregate, so only one row per
-output cell and map task crosses the shuffle. Gram matrices of rows that are
+output cell and map task crosses the shuffle. Contraction keys with a very
+large term count are split over several tasks before the join. Gram matrices of rows that are
 already packed (:func:`gram_from_rows`) need no join at all: each row's outer
 product is emitted where the row lives and pre-aggregated before the shuffle.
 """
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import DEFAULT_HOT_TERMS, DEFAULT_SALTS, salted_join
+
 Keys = Sequence[str]
 
 
@@ -60,40 +63,53 @@ def matrix_shape(m: DataFrame, by: Keys = ()) -> DataFrame:
     )
 
 
-def partial_products(a: DataFrame, b: DataFrame, by: Keys = ()) -> DataFrame:
-    """Every unsummed term ``A[i,k] * B[k,j]``; coordinates repeat."""
+def partial_products(
+    a: DataFrame, b: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS
+) -> DataFrame:
+    """Every unsummed term ``A[i,k] * B[k,j]``; coordinates repeat.
+
+    Contraction keys that would yield more than ``hot_terms`` terms are split
+    over ``salts`` tasks (:func:`tessera.operators.skew.salted_join`).
+    """
     left = a.select(*by, F.col("i"), F.col("j").alias("_k"), F.col("v").alias("_a"))
     right = b.select(*by, F.col("i").alias("_k"), F.col("j"), F.col("v").alias("_b"))
-    return left.join(right, [*by, "_k"]).select(*by, "i", "j", (F.col("_a") * F.col("_b")).alias("v"))
+    joined = salted_join(left, right, [*by, "_k"], "i", "j", salts, hot_terms)
+    return joined.select(*by, "i", "j", (F.col("_a") * F.col("_b")).alias("v"))
 
 
-def matmul(a: DataFrame, b: DataFrame, by: Keys = ()) -> DataFrame:
+def matmul(
+    a: DataFrame, b: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS
+) -> DataFrame:
     """Sparse product; a cell exists exactly when at least one term does."""
-    return partial_products(a, b, by).groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
+    return partial_products(a, b, by, salts, hot_terms).groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
 
 
-def matvec(m: DataFrame, vec: DataFrame, by: Keys = (), transpose_m: bool = False) -> DataFrame:
+def matvec(
+    m: DataFrame, vec: DataFrame, by: Keys = (), transpose_m: bool = False,
+    salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS,
+) -> DataFrame:
     """``M x`` (or ``Mᵀ x``) for a vector given as ``i, v`` rows; returns ``i, v``."""
     x = vec.select(*by, F.col("i").alias("_k"), F.col("v").alias("_x"))
     row, inner = ("j", "i") if transpose_m else ("i", "j")
-    terms = m.select(*by, F.col(row).alias("i"), F.col(inner).alias("_k"), "v").join(x, [*by, "_k"])
+    cells = m.select(*by, F.col(row).alias("i"), F.col(inner).alias("_k"), "v")
+    terms = salted_join(cells, x, [*by, "_k"], "i", "_k", salts, hot_terms)
     return terms.groupBy(*by, "i").agg(F.sum(F.col("v") * F.col("_x")).alias("v"))
 
 
-def gram_rows(m: DataFrame, by: Keys = ()) -> DataFrame:
+def gram_rows(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
     """``M Mᵀ``: inner products of all row pairs that share a column."""
     a = m.select(*by, "i", F.col("j").alias("_k"), F.col("v").alias("_a"))
     b = m.select(*by, F.col("i").alias("j"), F.col("j").alias("_k"), F.col("v").alias("_b"))
     return (
-        a.join(b, [*by, "_k"])
+        salted_join(a, b, [*by, "_k"], "i", "j", salts, hot_terms)
         .groupBy(*by, "i", "j")
         .agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
     )
 
 
-def gram_cols(m: DataFrame, by: Keys = ()) -> DataFrame:
+def gram_cols(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
     """``Mᵀ M`` from coordinate entries: a self-join on the row id."""
-    return gram_rows(transpose(m, by), by)
+    return gram_rows(transpose(m, by), by, salts, hot_terms)
 
 
 def gram_from_rows(rows: DataFrame, by: Keys = (), indices: str = "indices", vals: str = "vals") -> DataFrame:

@@ -124,3 +124,26 @@ def test_identities(spark, a, b):
     # summing the unsummed terms gives the product
     summed = algebra.sum_duplicates(algebra.partial_products(sa, sb))
     assert sorted((r.i, r.j, r.v) for r in summed.collect()) == sorted((r.i, r.j, r.v) for r in ab.collect())
+
+
+def test_hot_keys_are_split_without_changing_results(spark):
+    from pyspark.sql import functions as F
+
+    # a hub id 0 appears in many rows and columns; every other id is light
+    rows = [(i, 0, float(i % 5 - 2)) for i in range(200)] + [(0, j, 1.0 + j % 3) for j in range(150)]
+    rows += [(i, (i * 7) % 50, 0.5) for i in range(1, 120)]
+    m = spark.createDataFrame(rows, "i bigint, j bigint, v double")
+    a = algebra.sum_duplicates(m)
+    plain = algebra.matmul(a, a, salts=1)
+    split = algebra.matmul(a, a, salts=8, hot_terms=100)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    g1, g2 = algebra.gram_rows(a, salts=1), algebra.gram_rows(a, salts=8, hot_terms=100)
+    assert g1.exceptAll(g2).count() == 0 and g2.exceptAll(g1).count() == 0
+    terms = algebra.partial_products(a, a, salts=8, hot_terms=100)
+    assert terms.count() == algebra.partial_products(a, a, salts=1).count()
+    from tessera.operators.skew import hot_keys
+
+    left = a.select("i", F.col("j").alias("_k"))
+    right = a.select(F.col("i").alias("_k"), "j")
+    hot = [r["_k"] for r in hot_keys(left, right, ["_k"], "i", "j", hot_terms=1000, sample_rate=4).collect()]
+    assert 0 in hot
