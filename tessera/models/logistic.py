@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_uniform
-from tessera.session import collect_pandas
+from tessera.session import collect_pandas, spread
 
 FLIP_SEED = 7
 
@@ -66,7 +66,7 @@ def fit(rows: DataFrame, d: int, reg: float = 0.1, max_iter: int = 100, tol: flo
             featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0,
             fitIntercept=False, standardization=False, maxIter=max_iter, tol=tol,
         )
-        model = lr.fit(training_frame(rows, bc))
+        model = lr.fit(spread(training_frame(rows, bc)))
     finally:
         bc.unpersist()
     compact = model.coefficients.toArray()

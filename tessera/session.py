@@ -103,3 +103,13 @@ def frame_from_pandas(spark: SparkSession, pdf, schema=None):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's task slots.
+
+    Iterative solvers scan their input once per step; adaptive execution may
+    have coalesced a small input into very few partitions, which would run
+    every step in one task.
+    """
+    return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism))
