@@ -96,15 +96,31 @@ def matvec(
     return terms.groupBy(*by, "i").agg(F.sum(F.col("v") * F.col("_x")).alias("v"))
 
 
+def mirror(upper: DataFrame, by: Keys = (), i: str = "i", j: str = "j") -> DataFrame:
+    """Both triangles of a symmetric matrix given by its cells with ``i <= j``."""
+    cell = F.struct(F.col(i).alias("_r"), F.col(j).alias("_c"))
+    swapped = F.struct(F.col(j).alias("_r"), F.col(i).alias("_c"))
+    both = F.when(F.col(i) == F.col(j), F.array(cell)).otherwise(F.array(cell, swapped))
+    rest = [c for c in upper.columns if c not in (*by, i, j)]
+    return upper.select(*by, F.explode(both).alias("_rc"), *rest).select(
+        *by, F.col("_rc._r").alias(i), F.col("_rc._c").alias(j), *rest
+    )
+
+
 def gram_rows(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
-    """``M Mᵀ``: inner products of all row pairs that share a column."""
+    """``M Mᵀ``: inner products of all row pairs that share a column.
+
+    Only pairs with ``i <= j`` are summed; the other triangle is mirrored.
+    """
     a = m.select(*by, "i", F.col("j").alias("_k"), F.col("v").alias("_a"))
     b = m.select(*by, F.col("i").alias("j"), F.col("j").alias("_k"), F.col("v").alias("_b"))
-    return (
+    upper = (
         salted_join(a, b, [*by, "_k"], "i", "j", salts, hot_terms)
+        .where(F.col("i") <= F.col("j"))
         .groupBy(*by, "i", "j")
         .agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
     )
+    return mirror(upper, by)
 
 
 def gram_cols(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
@@ -115,16 +131,19 @@ def gram_cols(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms
 def gram_from_rows(rows: DataFrame, by: Keys = (), indices: str = "indices", vals: str = "vals") -> DataFrame:
     """``Xᵀ X`` from packed rows, as the sum of the rows' outer products.
 
-    Each row emits its own ``nnz²`` terms locally; the aggregate combines them
-    map-side, so no join and no shuffle of the input rows is needed.
+    Each row emits its own pairs locally (the upper triangle only; the other
+    is mirrored after summing); the aggregate combines them map-side, so no
+    join and no shuffle of the input rows is needed.
     """
     cells = rows.select(*by, F.arrays_zip(F.col(indices).alias("j"), F.col(vals).alias("v")).alias("_c"))
-    return (
+    upper = (
         cells.select(*by, "_c", F.explode("_c").alias("_x"))
         .select(*by, "_x", F.explode("_c").alias("_y"))
+        .where(F.col("_x.j") <= F.col("_y.j"))
         .groupBy(*by, F.col("_x.j").cast("bigint").alias("i"), F.col("_y.j").cast("bigint").alias("j"))
         .agg(F.sum(F.col("_x.v") * F.col("_y.v")).alias("v"))
     )
+    return mirror(upper, by)
 
 
 def pack_rows(m: DataFrame, by: Keys = (), key: str = "i", other: str = "j") -> DataFrame:
