@@ -50,7 +50,7 @@ def _fit_all(rows: DataFrame, fits: pd.DataFrame, parallel: int = 4):
 
     def one(f):
         train = rows.where((F.col("dataset") == f.dataset) & (F.col("split") == 0))
-        w, history = logistic.fit(train, int(f.d), REG, max_iter=100, tol=1e-7)
+        w, history = logistic.fit(train, int(f.d), REG, max_iter=100, tol=1e-5)
         return f.dataset, (int(f.d), w, history)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
