@@ -32,7 +32,7 @@ def top_eigenvalues(
     widths: dict[int, int],
     counts: dict[int, int],
     max_iter: int = 300,
-    rel_tol: float = 1e-9,
+    rel_tol: float = 1e-7,
     seed: int = 0,
 ) -> dict[int, float]:
     """``λ_max(XᵀX / n)`` per key of ``rows`` (``key, label, indices, vals``)."""

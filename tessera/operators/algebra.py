@@ -128,21 +128,51 @@ def gram_cols(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms
     return gram_rows(transpose(m, by), by, salts, hot_terms)
 
 
-def gram_from_rows(rows: DataFrame, by: Keys = (), indices: str = "indices", vals: str = "vals") -> DataFrame:
+def gram_from_rows(
+    rows: DataFrame,
+    by: Keys = (),
+    indices: str = "indices",
+    vals: str = "vals",
+    row_id: str | None = None,
+    long_row: int = 4096,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
     """``Xᵀ X`` from packed rows, as the sum of the rows' outer products.
 
     Each row emits its own pairs locally (the upper triangle only; the other
     is mirrored after summing); the aggregate combines them map-side, so no
-    join and no shuffle of the input rows is needed.
+    join and no shuffle of the input rows is needed. When ``row_id`` names a
+    row key, rows with more than ``long_row`` cells instead go through a
+    self-join on that key with the key split over ``salts`` tasks, so one very
+    long row never expands in a single task.
     """
-    cells = rows.select(*by, F.arrays_zip(F.col(indices).alias("j"), F.col(vals).alias("v")).alias("_c"))
-    upper = (
+    short = rows
+    if row_id is not None:
+        short = rows.where(F.coalesce(F.size(indices), F.lit(0)) <= long_row)
+    cells = short.select(*by, F.arrays_zip(F.col(indices).alias("j"), F.col(vals).alias("v")).alias("_c"))
+    pairs = (
         cells.select(*by, "_c", F.explode("_c").alias("_x"))
         .select(*by, "_x", F.explode("_c").alias("_y"))
         .where(F.col("_x.j") <= F.col("_y.j"))
-        .groupBy(*by, F.col("_x.j").cast("bigint").alias("i"), F.col("_y.j").cast("bigint").alias("j"))
-        .agg(F.sum(F.col("_x.v") * F.col("_y.v")).alias("v"))
+        .select(
+            *by, F.col("_x.j").cast("bigint").alias("i"), F.col("_y.j").cast("bigint").alias("j"),
+            (F.col("_x.v") * F.col("_y.v")).alias("_t"),
+        )
     )
+    if row_id is not None:
+        long_cells = rows.where(F.size(indices) > long_row).select(
+            *by, F.col(row_id).alias("_row"),
+            F.inline(F.arrays_zip(F.col(indices).alias("_j"), F.col(vals).alias("_v"))),
+        )
+        a = long_cells.select(*by, "_row", F.col("_j").cast("bigint").alias("i"), F.col("_v").alias("_a"))
+        b = long_cells.select(*by, "_row", F.col("_j").cast("bigint").alias("j"), F.col("_v").alias("_b"))
+        long_pairs = (
+            salted_join(a, b, [*by, "_row"], "i", "j", salts, hot_terms=long_row)
+            .where(F.col("i") <= F.col("j"))
+            .select(*by, "i", "j", (F.col("_a") * F.col("_b")).alias("_t"))
+        )
+        pairs = pairs.unionByName(long_pairs)
+    upper = pairs.groupBy(*by, "i", "j").agg(F.sum("_t").alias("v"))
     return mirror(upper, by)
 
 

@@ -172,12 +172,12 @@ def to_dense_rows(spark: SparkSession, data_dir: str, max_width: int = 4096) ->
 
 def gram_cols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset ``Xᵀ X``, the sum of the rows' outer products."""
-    return algebra.gram_from_rows(ingested(spark, data_dir).good_rows(), BY)
+    return algebra.gram_from_rows(ingested(spark, data_dir).good_rows(), BY, row_id="i")
 
 
 def partition_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, the Gram matrix of its rows; files add up to :func:`gram_cols`."""
-    return algebra.gram_from_rows(ingested(spark, data_dir).good_rows(), ["dataset", "path"])
+    return algebra.gram_from_rows(ingested(spark, data_dir).good_rows(), ["dataset", "path"], row_id="i")
 
 
 def matvec_xty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +304,7 @@ def write_sparse_text(spark: SparkSession, data_dir: str, out_dir: str | None =
 def gram_cols_to_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per dataset, ``Xᵀ X`` as sparse text, one line per feature row ``0 .. d-1``."""
     ing = ingested(spark, data_dir)
-    g = algebra.pack_rows(algebra.gram_from_rows(ing.good_rows(), BY), BY)
+    g = algebra.pack_rows(algebra.gram_from_rows(ing.good_rows(), BY, row_id="i"), BY)
     frame = _widths(ing).where(F.col("d") > 0).select(
         "dataset", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("d") - 1)).alias("i")
     )

@@ -147,3 +147,24 @@ def test_hot_keys_are_split_without_changing_results(spark):
     right = a.select(F.col("i").alias("_k"), "j")
     hot = [r["_k"] for r in hot_keys(left, right, ["_k"], "i", "j", hot_terms=1000, sample_rate=4).collect()]
     assert 0 in hot
+
+
+def test_long_rows_take_the_join_path(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    dense = np.zeros((6, 40))
+    for r in range(6):
+        n = 30 if r < 2 else 5
+        idx = np.sort(rng.choice(40, n, replace=False))
+        val = rng.integers(-3, 4, n).astype(float)
+        dense[r, idx] = val
+        rows.append((r, idx.tolist(), val.tolist()))
+    df = spark.createDataFrame(rows, "i bigint, indices array<bigint>, vals array<double>")
+    split = algebra.gram_from_rows(df, row_id="i", long_row=10, salts=4)
+    plain = algebra.gram_from_rows(df)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    got = np.zeros((40, 40))
+    for r in split.collect():
+        got[r.i, r.j] = r.v
+    touched = dense.T @ dense
+    assert np.allclose(got, touched)
