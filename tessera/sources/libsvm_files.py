@@ -41,3 +41,28 @@ def read_libsvm_lines(spark: SparkSession, path: str, dataset: str | None = None
         (F.col("split_start") + F.col("_row") - F.col("_first")).alias("byte_offset"),
         "line",
     )
+
+
+def read_libsvm(
+    spark: SparkSession,
+    path: str,
+    index_base: int = 1,
+    n_features: int | None = None,
+    dataset: str | None = None,
+):
+    """Read, number, validate and parse LibSVM files in one call.
+
+    Every dataset found under ``path`` (one per folder, or ``dataset``) uses
+    the given ``index_base`` and declared width. Returns the ingested table
+    (:class:`tessera.sources.libsvm.Ingested`): good rows, cells, labels and
+    quarantined lines.
+    """
+    from tessera.sources.libsvm import ingest
+
+    lines = read_libsvm_lines(spark, path, dataset)
+    catalog = lines.select("dataset").distinct().select(
+        "dataset",
+        F.lit(n_features).cast("int").alias("n_features"),
+        F.lit(int(index_base)).cast("int").alias("index_base"),
+    )
+    return ingest(spark, lines, catalog)

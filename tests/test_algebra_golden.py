@@ -168,3 +168,12 @@ def test_long_rows_take_the_join_path(spark):
         got[r.i, r.j] = r.v
     touched = dense.T @ dense
     assert np.allclose(got, touched)
+
+
+def test_sparse_text_lines_keep_empty_rows(spark, x):
+    from tessera.operators.layout import sparse_text_lines
+
+    shape = spark.createDataFrame([(7,)], "n_rows bigint")
+    got = {r.i: r.line for r in sparse_text_lines(x, shape).collect()}
+    assert got == {0: "0:1.0 2:2.0", 1: "1:3.0 3:4.0 4:1.0", 2: "0:5.0 2:6.0", 3: "1:1.0 3:2.0",
+                   4: "0:2.0 2:1.0 4:3.0", 5: "", 6: ""}

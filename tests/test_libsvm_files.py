@@ -97,3 +97,37 @@ def test_normalized_text_round_trip(spark, sf001, tmp_path):
     original["i"] = original.i.map(position)
     assert_frames_match(again.cells().toPandas(), original, ["dataset", "i", "j"], rel=0, abs_tol=0)
     assert again.labels().count() == text.where(F.col("dataset") == one).count()
+
+
+def test_read_libsvm_in_one_call(spark, files):
+    from tessera.sources.libsvm_files import read_libsvm
+
+    root, body = files
+    ing = read_libsvm(spark, os.path.join(root, "demo"), index_base=1)
+    want_cells, want_labels, _, _ = _expected(body)
+    assert_frames_match(ing.cells().toPandas(), want_cells, ["dataset", "i", "j"])
+    assert ing.labels().count() == len(want_labels)
+
+
+def test_matches_spark_libsvm_source_on_its_example_file(spark, tmp_path):
+    import shutil
+
+    import pyspark
+
+    source = os.path.join(os.path.dirname(pyspark.__file__), "data", "mllib", "sample_libsvm_data.txt")
+    if not os.path.exists(source):
+        pytest.skip("example file not shipped")
+    folder = tmp_path / "sample"
+    folder.mkdir()
+    shutil.copy(source, folder / "part-0.txt")
+    from tessera.sources.libsvm_files import read_libsvm
+
+    ing = read_libsvm(spark, str(folder), index_base=1)
+    ours = ing.cells().toPandas()
+    assert len(ours) == 13510 and ing.labels().count() == 100 and ing.bad_lines().count() == 0
+    from pyspark.ml.functions import vector_to_array
+
+    builtin = spark.read.format("libsvm").load(str(folder)).select(vector_to_array("features").alias("x")).collect()
+    dense_sum = sum(sum(r.x) for r in builtin)
+    assert abs(ours.v.sum() - dense_sum) < 1e-6
+    assert int(ours.j.max()) + 1 == len(builtin[0].x)
