@@ -54,6 +54,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
+def state_root(spark: SparkSession) -> str:
+    """A folder that outlives the application, for state a restarted job resumes from.
+
+    Spark places each application's checkpoints in a new subfolder of the
+    configured checkpoint folder; resumable state sits beside those, under the
+    configured folder itself.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    base = configured.rstrip("/") if configured else checkpoint_root(spark).rsplit("/", 1)[0]
+    return f"{base}/tessera-state"
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"

@@ -213,3 +213,28 @@ def test_logreg_score_by_hand(spark, sf001, ref):
     for i in labels.i:
         want = 1 / (1 + np.exp(-(margin.get(i, 0.0) + b)))
         assert abs(mine.score[i] - want) < 1e-12
+
+
+def test_lasso_path_matches_numpy(spark, sf001, ref):
+    got = solvers.lasso_path(spark, sf001).toPandas()
+    r = ref["runs"][ref["runs"].dataset == "claims_counts_v8"].iloc[0]
+    X, y, _ = _dense(ref, r.dataset)
+    n = len(y)
+    sq = (X ** 2).sum(axis=1)
+    eta = 1 / sq.max()
+    lam_max = np.abs(X.T @ y).max() / n
+    grid = np.geomspace(max(lam_max, r.lam), r.lam, 8)
+    w = np.zeros(X.shape[1])
+    mine = got[got.run_id == r.run_id].sort_values("point")
+    for p, lam in enumerate(grid):
+        w_prev = w.copy()
+        for k in range(1, r.steps + 1):
+            z = w + max(k - 2, 0) / (k + 1) * (w - w_prev)
+            x = z - eta * (X.T @ (X @ z - y) / n)
+            w_prev, w = w, np.sign(x) * np.maximum(np.abs(x) - eta * lam, 0)
+        obj = ((X @ w - y) ** 2).sum() / (2 * n) + lam * np.abs(w).sum()
+        row = mine.iloc[p]
+        assert abs(row.lam - lam) <= 1e-12 * lam
+        assert abs(row.objective - obj) <= 1e-9 * max(1.0, obj)
+        assert row.n_nonzero == int((w != 0).sum())
+    assert mine.n_nonzero.iloc[0] == 0
