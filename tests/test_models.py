@@ -76,8 +76,9 @@ def test_lasso_sfista_matches_numpy(spark, sf001, expected_weights):
     _check_weights(solvers.lasso_sfista(spark, sf001).toPandas(), expected_weights)
 
 
-def test_lasso_ca_sfista_matches_numpy(spark, sf001, expected_weights):
-    _check_weights(solvers.lasso_ca_sfista(spark, sf001).toPandas(), expected_weights)
+def test_lasso_ca_sfista_matches_numpy(spark, sf001, tmp_path, expected_weights):
+    got = solvers.lasso_ca_sfista(spark, sf001, state_dir=str(tmp_path / "fresh")).toPandas()
+    _check_weights(got, expected_weights)
 
 
 def test_lasso_ca_resumes_from_saved_rounds(spark, sf001, tmp_path, expected_weights):
