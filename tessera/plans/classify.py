@@ -3,7 +3,6 @@ exact ROC area, the whole train-and-evaluate job, and the embedding model."""
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.models import logistic
 from tessera.operators import sampling
 from tessera.plans.datasets import rows as good_rows
-from tessera.session import collect_pandas, frame_from_pandas, output_dir
+from tessera.session import collect_pandas, frame_from_pandas, output_dir, path_identity
 from tessera.sources.libsvm import ingested
 from tessera.sources.matrices import embedding_rows
 from tessera.sources.tables import read_table
@@ -39,7 +38,7 @@ def _fitted(spark: SparkSession, data_dir: str):
     """Training rows and the fitted model of every binary dataset, fitted once per
     application and data folder."""
     rows, fits = _binary_training(spark, data_dir)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, path_identity(data_dir))
     if key not in _FITS:
         _FITS[key] = _fit_all(rows, fits)
     return rows, _FITS[key]

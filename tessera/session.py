@@ -127,3 +127,11 @@ def spread(df):
     every step in one task.
     """
     return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism))
+
+
+def path_identity(path: str) -> str:
+    """A stable name for a data location: URIs as given, local paths made absolute."""
+    import os
+
+    path = path.rstrip("/")
+    return path if "://" in path else os.path.abspath(path)

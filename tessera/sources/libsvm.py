@@ -20,14 +20,13 @@ gives every range its starting number.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import DECIMAL_PATTERN, FEATURES_PATTERN
-from tessera.session import scratch_dir
+from tessera.session import path_identity, scratch_dir
 from tessera.sources.tables import read_table
 
 DEFAULT_BUCKET_BYTES = 1 << 26
@@ -251,7 +250,7 @@ def ingested(spark: SparkSession, data_dir: str) -> Ingested:
     The numbered table is written once per application and data folder and
     reused by every query of the session.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, path_identity(data_dir))
     lines = read_table(spark, data_dir, "svm_lines")
     catalog = read_table(spark, data_dir, "datasets")
     if key in _MEMO:
