@@ -52,6 +52,11 @@ def test_any_split_and_order(spark, odd, tmp_path):
     gram = libsvm_stream.current_gram(state).toPandas()
     batch_gram = datasets.gram_cols(spark, d).toPandas()
     assert_frames_match(gram, batch_gram, ["dataset", "i", "j"], rel=1e-9, abs_tol=1e-8)
+    bad = libsvm_stream.current_bad_lines(state).toPandas()
+    _, _, want_bad, _ = libsvm_brute.read(lines, catalog)
+    assert sorted(zip(bad.path, bad.byte_offset, bad.reason)) == sorted(
+        zip(want_bad.path, want_bad.byte_offset, want_bad.reason)
+    )
 
 
 def test_restart_and_replayed_batch(spark, odd, tmp_path):
