@@ -311,6 +311,8 @@ def gram_cols_to_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     text = frame.join(g, ["dataset", "i"], "left").select(
         "dataset", F.col("i").alias("r"), layout.sparse_text(F.col("indices"), F.col("vals")).alias("line")
     )
+    # computed once: the written text and the returned rows share the checkpoint
+    text = text.checkpoint(eager=True)
     write_ordered_text(text, _out(spark, "gram-text", out_dir), BY, ["r"])
     return text
 
