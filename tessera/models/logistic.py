@@ -57,6 +57,7 @@ def fit(rows: DataFrame, d: int, reg: float = 0.1, max_iter: int = 100, tol: flo
     The optimiser works only on the features that occur in ``rows``: the loss
     does not depend on the others, so from zero their penalised weights stay 0.
     """
+    n_rows = rows.count()
     used = collect_pandas(rows.select(F.explode("indices").alias("j")).distinct())["j"]
     used = np.sort(used.to_numpy(dtype=np.int64))
     sc = rows.sparkSession.sparkContext
@@ -66,7 +67,7 @@ def fit(rows: DataFrame, d: int, reg: float = 0.1, max_iter: int = 100, tol: flo
             featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0,
             fitIntercept=False, standardization=False, maxIter=max_iter, tol=tol,
         )
-        model = lr.fit(spread(training_frame(rows, bc)))
+        model = lr.fit(spread(training_frame(rows, bc), rows=n_rows))
     finally:
         bc.unpersist()
     compact = model.coefficients.toArray()

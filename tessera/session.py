@@ -119,14 +119,17 @@ def frame_from_pandas(spark: SparkSession, pdf, schema=None):
             spark.conf.set(key, before)
 
 
-def spread(df):
+def spread(df, rows: int | None = None, rows_per_partition: int = 20_000):
     """Round-robin ``df`` over the cluster's task slots.
 
     Iterative solvers scan their input once per step; adaptive execution may
     have coalesced a small input into very few partitions, which would run
-    every step in one task.
+    every step in one task. With a known row count, small inputs get fewer
+    partitions, so a step does not pay for idle tasks.
     """
-    return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism))
+    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parts = slots if rows is None else min(slots, max(1, -(-int(rows) // rows_per_partition)))
+    return df.repartition(parts)
 
 
 def path_identity(path: str) -> str:
