@@ -61,11 +61,7 @@ def state_root(spark: SparkSession) -> str:
     configured checkpoint folder; resumable state sits beside those, under the
     configured folder itself.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    base = configured.rstrip("/") if configured else checkpoint_root(spark).rsplit("/", 1)[0]
-    return f"{base}/tessera-state"
+    return f"{_stable_base(spark)}/tessera-state"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -73,13 +69,22 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _stable_base(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself (Spark adds a subfolder per application)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return configured.rstrip("/") if configured else checkpoint_root(spark).rsplit("/", 1)[0]
+
+
 def output_root(spark: SparkSession) -> str:
     """Default parent folder for the tables that jobs write.
 
-    It sits beside the checkpoint folder of this application, so each
-    application writes its outputs to fresh folders.
+    It outlives the application, so versioned tables (such as solver weights
+    per run) keep their history across runs; one-off outputs get a new folder
+    per call (:func:`output_dir`).
     """
-    return f"{checkpoint_root(spark)}/tessera-out"
+    return f"{_stable_base(spark)}/tessera-out"
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
