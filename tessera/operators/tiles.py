@@ -115,7 +115,7 @@ def _cells_of(list_arr: pa.ListArray):
     )
 
 
-def _multiply_pairs(by: Sequence[str], R: int, K: int, C: int):
+def _multiply_pairs(by: Sequence[str], R: int, C: int):
     def run(batches):
         for batch in batches:
             a_off, a_r, a_c, a_v = _cells_of(batch.column("a_cells"))
@@ -177,6 +177,6 @@ def block_matmul(
         + [T.StructField("i", T.LongType()), T.StructField("j", T.LongType()), T.StructField("v", T.DoubleType())]
     )
     partial = pairs.mapInArrow(
-        _multiply_pairs(list(by), int(rows_per_block), int(inner_per_block), int(cols_per_block)), schema
+        _multiply_pairs(list(by), int(rows_per_block), int(cols_per_block)), schema
     )
     return partial.groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
