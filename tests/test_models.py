@@ -239,3 +239,17 @@ def test_lasso_path_matches_numpy(spark, sf001, ref):
         assert abs(row.objective - obj) <= 1e-9 * max(1.0, obj)
         assert row.n_nonzero == int((w != 0).sum())
     assert mine.n_nonzero.iloc[0] == 0
+
+
+@pytest.mark.parametrize("round_size", [1, 2, 7])
+def test_round_batched_iterates_equal_per_step_iterates(spark, sf001, round_size):
+    from tessera.models import lasso
+
+    rows = solvers.embedding_problem(spark, sf001, True, 0.2, 1).cache()
+    n = rows.count()
+    plain = lasso.LassoRun(0, 0.002, 10.0, 9, round_size, 0.2, 1, 64, n)
+    batched = lasso.LassoRun(0, 0.002, 10.0, 9, round_size, 0.2, 1, 64, n)
+    lasso.sfista(rows, [plain])
+    lasso.ca_sfista(rows, [batched])
+    rows.unpersist()
+    np.testing.assert_allclose(batched.w, plain.w, rtol=1e-9, atol=1e-12)
