@@ -324,3 +324,80 @@ def export_train_test_libsvm(spark: SparkSession, data_dir: str, out_dir: str |
     folders = text.withColumn("part", F.when(F.col("split") == 0, "train").otherwise("test"))
     write_ordered_text(folders, _out(spark, "train-test", out_dir), ["dataset", "part"], ["i"])
     return text
+
+
+# --- the same results in SQL ---------------------------------------------------
+
+# Current lines, cleaned, numbered per dataset in (path, byte_offset) order,
+# validated, and split into cells and labels, as common table expressions.
+LIBSVM_CTES = """WITH latest AS (SELECT path, max(file_mtime) AS m FROM svm_lines GROUP BY path),
+cur AS (
+  SELECT DISTINCT s.dataset, s.path, s.file_mtime, s.byte_offset, s.line
+  FROM svm_lines s JOIN latest l ON s.path = l.path AND s.file_mtime = l.m
+),
+cl AS (
+  SELECT *, regexp_replace(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', ''),
+                           '^[ \\t]+|[ \\t]+$', '', 'g') AS c
+  FROM cur
+),
+data AS (
+  SELECT cl.*, string_split_regex(c, '[ \\t]+') AS toks, k.index_base AS base, k.n_features AS nf
+  FROM cl JOIN datasets k USING (dataset)
+  WHERE c <> '' AND NOT starts_with(c, '#')
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY path, byte_offset) - 1 AS i FROM data
+),
+checked AS (
+  SELECT *,
+    regexp_full_match(toks[1], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(toks[1] AS DOUBLE)) AS label_ok,
+    len(list_filter(toks[2:], lambda t: NOT (
+        regexp_full_match(t, '[+-]?[0-9]+:[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND TRY_CAST(split_part(t, ':', 1) AS BIGINT) IS NOT NULL
+        AND isfinite(TRY_CAST(split_part(t, ':', 2) AS DOUBLE))))) = 0 AS tokens_ok
+  FROM numbered
+),
+status AS (
+  SELECT *, CASE
+    WHEN NOT label_ok THEN 'bad_label'
+    WHEN NOT tokens_ok THEN 'bad_token'
+    WHEN len(list_filter(toks[2:], lambda t: TRY_CAST(split_part(t, ':', 1) AS BIGINT) - base < 0
+         OR (nf IS NOT NULL AND TRY_CAST(split_part(t, ':', 1) AS BIGINT) - base >= nf))) > 0
+      THEN 'index_out_of_range'
+    END AS reason
+  FROM checked
+),
+good AS (SELECT * FROM status WHERE reason IS NULL),
+tokens AS (
+  SELECT dataset, i, unnest(toks[2:]) AS t, base FROM good
+),
+cells AS (
+  SELECT dataset, i, CAST(split_part(t, ':', 1) AS BIGINT) - base AS j, sum(CAST(split_part(t, ':', 2) AS DOUBLE)) AS v
+  FROM tokens GROUP BY ALL
+),
+labels AS (SELECT dataset, i, CAST(toks[1] AS DOUBLE) AS label FROM good)
+"""
+INGEST_LIBSVM_ENTRIES_SQL = LIBSVM_CTES + """
+SELECT dataset, i, j, v FROM cells
+"""
+INGEST_LIBSVM_LABELS_SQL = LIBSVM_CTES + """
+SELECT dataset, i, label FROM labels
+"""
+QUARANTINE_BAD_LINES_SQL = LIBSVM_CTES + """
+SELECT dataset, path, byte_offset, i, reason FROM status WHERE reason IS NOT NULL
+"""
+FEATURE_STATS_SQL = LIBSVM_CTES + """
+SELECT dataset, j, count(*) AS nnz, sum(v) AS sum_v, sum(v * v) AS sum_sq, min(v) AS min_v, max(v) AS max_v FROM cells GROUP BY 1, 2
+"""
+MATVEC_XTY_SQL = LIBSVM_CTES + """
+SELECT c.dataset, c.j, sum(c.v * l.label) AS v FROM cells c JOIN labels l USING (dataset, i) GROUP BY 1, 2
+"""
+GRAM_COLS_SQL = LIBSVM_CTES + """
+SELECT a.dataset, a.j AS i, b.j AS j, sum(a.v * b.v) AS v FROM cells a JOIN cells b USING (dataset, i) GROUP BY 1, 2, 3
+"""
+SAFE_STEP_SIZE_SQL = LIBSVM_CTES + """
+SELECT l.dataset, max(coalesce(s.sq, 0.0)) AS max_sq_norm, CASE WHEN max(coalesce(s.sq, 0.0)) > 0 THEN 1.0 / max(coalesce(s.sq, 0.0)) END AS eta FROM labels l LEFT JOIN (SELECT dataset, i, sum(v * v) AS sq FROM cells GROUP BY 1, 2) s USING (dataset, i) GROUP BY 1
+"""
+SPLIT_ROWS_SQL = LIBSVM_CTES + """
+SELECT dataset, i, label, CASE WHEN (('0x' || substr(md5('11:0:' || CAST(i AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0) < 0.6 THEN 0 ELSE 1 END AS split FROM labels
+"""
