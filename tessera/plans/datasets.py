@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.hashing import keyed_uniform_sql
 from tessera.operators import algebra, layout, profile, sampling, stepped
 from tessera.session import output_dir
 from tessera.sinks.text import write_ordered_text
@@ -401,3 +402,45 @@ SELECT l.dataset, max(coalesce(s.sq, 0.0)) AS max_sq_norm, CASE WHEN max(coalesc
 SPLIT_ROWS_SQL = LIBSVM_CTES + """
 SELECT dataset, i, label, CASE WHEN (('0x' || substr(md5('11:0:' || CAST(i AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0) < 0.6 THEN 0 ELSE 1 END AS split FROM labels
 """
+PARTITION_COUNTS_SQL = LIBSVM_CTES + """
+SELECT c.dataset, c.path, count(g.i) AS n FROM cur c LEFT JOIN good g USING (path, byte_offset) GROUP BY 1, 2
+"""
+PARTITION_SKEW_SQL = LIBSVM_CTES + """
+SELECT dataset, min(n) AS min_n, max(n) AS max_n, avg(n::DOUBLE) AS avg_n, count(*) AS n_parts FROM (SELECT c.dataset, c.path, count(g.i) AS n FROM cur c LEFT JOIN good g USING (path, byte_offset) GROUP BY 1, 2) GROUP BY 1
+"""
+TAKE_SAMPLE_SQL = LIBSVM_CTES + f"""
+SELECT dataset, i, label FROM (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY {keyed_uniform_sql("1", "0", "i")}, i) AS r FROM labels) WHERE r <= 3
+"""
+SAMPLE_PER_PARTITION_SQL = LIBSVM_CTES + f"""
+SELECT dataset, path, i FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY {keyed_uniform_sql("1", "0", "i")}, i) AS r FROM good) WHERE r <= 3
+"""
+SAMPLE_SCHEDULE_SQL = LIBSVM_CTES + f"""
+SELECT l.dataset, ((k.step - 1) // 5)::INTEGER AS round, k.step::INTEGER AS step, l.i FROM labels l, range(1, 101) AS k(step) WHERE {keyed_uniform_sql("1", "k.step", "l.i")} < 0.2
+"""
+PARTITION_GRAM_SQL = LIBSVM_CTES + """
+SELECT a.dataset, g.path, a.j AS i, b.j AS j, sum(a.v * b.v) AS v FROM cells a JOIN cells b USING (dataset, i) JOIN good g ON g.dataset = a.dataset AND g.i = a.i GROUP BY 1, 2, 3, 4
+"""
+DATASET_PROFILE_SQL = LIBSVM_CTES + """
+SELECT k.dataset, coalesce(s.n_rows, 0) AS n_rows, coalesce(s.n_bad, 0) AS n_bad, coalesce(c.nnz, 0) AS nnz, coalesce(c.n_cols, 0) AS n_cols, k.n_features AS declared_features, s.label_min, s.label_max
+   FROM datasets k
+   LEFT JOIN (SELECT dataset, count(*) FILTER (WHERE reason IS NULL) AS n_rows, count(*) FILTER (WHERE reason IS NOT NULL) AS n_bad,
+                     min(CASE WHEN reason IS NULL THEN CAST(toks[1] AS DOUBLE) END) AS label_min, max(CASE WHEN reason IS NULL THEN CAST(toks[1] AS DOUBLE) END) AS label_max FROM status GROUP BY 1) s USING (dataset)
+   LEFT JOIN (SELECT dataset, count(*) AS nnz, max(j) + 1 AS n_cols FROM cells GROUP BY 1) c USING (dataset)
+"""
+CATALOG_RECONCILE_SQL = LIBSVM_CTES + """
+SELECT n.dataset, n.dataset IN (SELECT dataset FROM datasets) AS in_catalog, coalesce(f.n_files, 0) AS n_files, coalesce(r.n_rows, 0) AS n_rows
+   FROM (SELECT dataset FROM datasets UNION SELECT dataset FROM svm_lines) n
+   LEFT JOIN (SELECT dataset, count(DISTINCT path) AS n_files FROM svm_lines GROUP BY 1) f USING (dataset)
+   LEFT JOIN (SELECT dataset, count(*) AS n_rows FROM labels GROUP BY 1) r USING (dataset)
+"""
+SAMPLED_MATVEC_SQL = LIBSVM_CTES + f"""
+SELECT x.dataset, ((k.step - 1) // 5)::INTEGER AS round, k.step::INTEGER AS step, x.i, sum(x.v * y.label) AS v
+   FROM cells x JOIN labels y ON y.dataset = x.dataset AND y.i = x.j, range(1, 101) AS k(step)
+   WHERE {keyed_uniform_sql("1", "k.step", "y.i")} < 0.2 AND {keyed_uniform_sql("1", "k.step", "x.i", "x.j")} < 0.2 GROUP BY ALL
+"""
+CURRENT_FILE_VERSIONS_SQL = LIBSVM_CTES + """
+SELECT c.dataset, c.path, c.file_mtime, v.n_versions::INTEGER AS n_versions, count(*) AS n_lines,
+     count(*) FILTER (WHERE c.c <> '' AND NOT starts_with(c.c, '#')) AS n_data_lines, count(s.reason) AS n_bad
+   FROM cl c LEFT JOIN status s USING (path, byte_offset)
+   JOIN (SELECT path, count(DISTINCT file_mtime) AS n_versions FROM svm_lines GROUP BY 1) v USING (path) GROUP BY 1, 2, 3, 4
+"""

@@ -14,6 +14,16 @@ CASES = {
     "gram_cols": ["dataset", "i", "j"],
     "safe_step_size": ["dataset"],
     "split_rows": ["dataset", "i"],
+    "partition_counts": ["path"],
+    "partition_skew": ["dataset"],
+    "take_sample": ["dataset", "i"],
+    "sample_per_partition": ["dataset", "i"],
+    "sample_schedule": ["dataset", "step", "i"],
+    "partition_gram": ["path", "i", "j"],
+    "dataset_profile": ["dataset"],
+    "catalog_reconcile": ["dataset"],
+    "sampled_matvec": ["dataset", "step", "i"],
+    "current_file_versions": ["path"],
 }
 
 
@@ -21,4 +31,11 @@ CASES = {
 def test_matches_sql(spark, sf001, duck, name):
     got = getattr(datasets, name)(spark, sf001).toPandas()
     want = duck.execute(getattr(datasets, name.upper() + "_SQL")).df()
+    # the engines return timestamps and nullable integers in different pandas types
+    for frame in (got, want):
+        for col in frame.columns:
+            if str(frame[col].dtype).startswith("datetime64"):
+                frame[col] = frame[col].astype("datetime64[us]")
+        if "declared_features" in frame:
+            frame["declared_features"] = frame["declared_features"].astype("float64")
     assert_frames_match(got, want, CASES[name])
