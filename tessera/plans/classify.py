@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.models import logistic
 from tessera.operators import sampling
+from tessera.plans.datasets import LIBSVM_CTES
 from tessera.plans.datasets import rows as good_rows
 from tessera.session import collect_pandas, frame_from_pandas, output_dir, path_identity
 from tessera.sources.libsvm import ingested
@@ -144,3 +145,23 @@ def embedding_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
         {"j": np.arange(65, dtype=np.int64), "w": w, "is_intercept": np.arange(65) == 64, "objective": objective}
     )
     return frame_from_pandas(spark, pdf, "j bigint, w double, is_intercept boolean, objective double")
+
+
+# --- the same results in SQL ---------------------------------------------------
+
+LOGREG_SCORE_SQL = LIBSVM_CTES + """,
+coefs AS (SELECT DISTINCT model_id, dataset, j, w, is_intercept FROM model_coefs),
+models AS (SELECT DISTINCT model_id, dataset FROM coefs),
+dots AS (
+  SELECT c.model_id, x.i, sum(c.w * x.v) AS dot
+  FROM coefs c JOIN cells x ON x.dataset = c.dataset AND x.j = c.j
+  WHERE NOT c.is_intercept GROUP BY 1, 2
+)
+SELECT m.model_id, m.dataset, l.i,
+       1.0 / (1.0 + exp(-(coalesce(d.dot, 0.0) + coalesce(b.w, 0.0)))) AS score,
+       CASE WHEN l.label > 0 THEN 1.0 ELSE 0.0 END AS label
+FROM models m
+JOIN labels l ON l.dataset = m.dataset
+LEFT JOIN dots d ON d.model_id = m.model_id AND d.i = l.i
+LEFT JOIN coefs b ON b.model_id = m.model_id AND b.is_intercept
+"""

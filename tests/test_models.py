@@ -253,3 +253,11 @@ def test_round_batched_iterates_equal_per_step_iterates(spark, sf001, round_size
     lasso.ca_sfista(rows, [batched])
     rows.unpersist()
     np.testing.assert_allclose(batched.w, plain.w, rtol=1e-9, atol=1e-12)
+
+
+def test_logreg_score_matches_sql(spark, sf001, duck):
+    from tests.helpers import assert_frames_match
+
+    got = classify.logreg_score(spark, sf001).toPandas()
+    want = duck.execute(classify.LOGREG_SCORE_SQL).df()
+    assert_frames_match(got, want, ["model_id", "i"], rel=1e-12, abs_tol=1e-12)
