@@ -10,13 +10,18 @@ declared ``n_features``, else its largest ``j + 1``.
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_uniform_sql
 from tessera.operators import algebra, layout, profile, sampling, stepped
-from tessera.session import output_dir
+from tessera.session import frame_from_pandas, output_dir, output_root, path_identity
 from tessera.sinks.text import write_ordered_text
+from tessera.sinks.versioned import new_version
 from tessera.sources.libsvm import Ingested, ingested
 
 BY = ["dataset"]
@@ -32,19 +37,31 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Write the cells, labels and quarantine tables, partitioned by dataset.
 
-    Every table goes to a new folder, so a rerun after a stop never mixes with
-    a partial earlier output.
+    Each run writes all three under a new ``version=<id>`` folder and then
+    appends a commit record; readers take the latest committed version. A run
+    stopped part-way leaves an uncommitted version that is never read, so a
+    rerun yields no missing or repeated rows, and the three tables always come
+    from the same run.
     """
     ing = ingested(spark, data_dir)
-    root = _out(spark, "libsvm-ingest", out_dir)
+    root = (out_dir or f"{output_root(spark)}/libsvm-ingest/{_location_key(data_dir)}").rstrip("/")
+    version = new_version()
     tables = {"cells": ing.cells(), "labels": ing.labels(), "quarantine": ing.bad_lines()}
     for name, df in tables.items():
-        df.write.mode("errorifexists").partitionBy("dataset").parquet(f"{root}/{name}")
+        df.write.mode("errorifexists").partitionBy("dataset").parquet(f"{root}/{name}/version={version}")
+    commit = frame_from_pandas(spark, pd.DataFrame({"version": [version]}))
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    latest = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).collect()[0][0]
     return {
-        name: spark.read.parquet(f"{root}/{name}").select(*df.columns) for name, df in tables.items()
+        name: spark.read.parquet(f"{root}/{name}/version={latest}").select(*df.columns)
+        for name, df in tables.items()
     }
 
 
+def _location_key(data_dir: str) -> str:
+    return hashlib.sha1(path_identity(data_dir).encode()).hexdigest()[:16]
+
+
 def ingest_libsvm_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinate cells of every dataset's current files (and write all ingest tables)."""
     return ingest_tables(spark, data_dir)["cells"]

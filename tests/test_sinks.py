@@ -24,7 +24,7 @@ def test_ingest_writes_three_tables_by_dataset(spark, sf001, tmp_path):
     out = str(tmp_path / "ingest")
     tables = datasets.ingest_tables(spark, sf001, out_dir=out)
     for name in ["cells", "labels", "quarantine"]:
-        folders = {os.path.basename(p) for p in glob.glob(os.path.join(out, name, "dataset=*"))}
+        folders = {os.path.basename(p) for p in glob.glob(os.path.join(out, name, "version=*", "dataset=*"))}
         assert folders, name
     ing = datasets.ingested(spark, sf001)
     assert tables["cells"].count() == ing.cells().count()
@@ -50,3 +50,14 @@ def test_physical_partition_profile(spark):
     assert len(sizes) == 7 and sum(r.n for r in sizes) == 1000
     summary = profile.skew_summary(profile.partition_sizes(df)).collect()[0]
     assert summary.n_parts == 7 and summary.min_n <= summary.avg_n <= summary.max_n
+
+
+def test_ingest_rerun_reads_latest_committed_version(spark, sf001, tmp_path):
+    out = str(tmp_path / "ingest-versions")
+    first = datasets.ingest_tables(spark, sf001, out_dir=out)["cells"].count()
+    # a stopped run: data written for a version that was never committed
+    datasets.ingested(spark, sf001).cells().limit(5).write.partitionBy("dataset").parquet(
+        os.path.join(out, "cells", "version=99999999999999999999-stopped")
+    )
+    again = datasets.ingest_tables(spark, sf001, out_dir=out)["cells"].count()
+    assert first == again == datasets.ingested(spark, sf001).cells().count()
