@@ -61,3 +61,24 @@ def test_ingest_rerun_reads_latest_committed_version(spark, sf001, tmp_path):
     )
     again = datasets.ingest_tables(spark, sf001, out_dir=out)["cells"].count()
     assert first == again == datasets.ingested(spark, sf001).cells().count()
+
+
+def test_solver_weights_replace_earlier_results_of_the_same_run(spark, sf0001, tmp_path):
+    from tessera.plans import solvers
+
+    out = str(tmp_path / "weights")
+    first = solvers.lasso_sfista(spark, sf0001, out_dir=out).toPandas()
+    second = solvers.lasso_sfista(spark, sf0001, out_dir=out).toPandas()
+    assert len(second) == len(first)
+    assert not second.duplicated(["run_id", "j"]).any()
+
+
+def test_train_test_export_writes_both_folders(spark, sf001, tmp_path):
+    out = str(tmp_path / "export")
+    text = datasets.export_train_test_libsvm(spark, sf001, out_dir=out)
+    one = "news_stats_v5"
+    for part, split in [("train", 0), ("test", 1)]:
+        files = sorted(glob.glob(os.path.join(out, f"dataset={one}", f"part={part}", "part-*")))
+        lines = [ln for f in files for ln in open(f).read().split("\n")[:-1]]
+        want = [r.line for r in text.where((F.col("dataset") == one) & (F.col("split") == split)).orderBy("i").collect()]
+        assert lines == want and lines
