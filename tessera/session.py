@@ -15,11 +15,15 @@ from pyspark.sql import SparkSession
 
 # Settings that suit the plans of this library at scale: adaptive execution
 # re-plans joins and coalesces partitions at runtime, splits skewed join
-# partitions, and Arrow carries the batches of the few pandas kernels.
+# partitions, and broadcasts a join side only after measuring it (static
+# broadcasts from size estimates are off); Arrow carries the batches of the
+# few pandas kernels.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
