@@ -34,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return edges.select(F.col("v").alias("node"), F.col("u").alias("root"))
+    return edges.union(edges.select("u", "u").distinct()).toDF("node", "root")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

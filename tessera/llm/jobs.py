@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import minhash_dedup, secrets, shards, url_trust
+from tessera.llm import decontaminate, embedding_dedup, minhash_dedup, packing, quality, secrets, shards, url_trust
 from tessera.sources.tables import read_table
 
 
@@ -31,3 +31,30 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality and the verdict on it."""
+    documents = read_table(spark, data_dir, "documents")
+    parts = quality.fit(documents, read_table(spark, data_dir, "labels"))
+    return quality.score(documents, parts).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark text, with the stretch of words they share."""
+    return decontaminate.find_leaks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' tokens in sequences of at most 1024, one row per piece."""
+    return packing.pack(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of links, its group and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))

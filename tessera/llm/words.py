@@ -35,6 +35,8 @@ _BYTE = _BYTE[_LOWER]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 _BYTE[~_IS_WORD] = 0
+_LETTERS = _BYTE.copy()
+_LETTERS[[b for b in range(33, 127) if not chr(b).isalnum()]] = 0
 
 
 class _Powers:
@@ -81,10 +83,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a run of texts in order, and the number of words before each text.
 
-    The second array has one entry more than there are texts: the total.
+    The second array has one entry more than there are texts: the total. Without
+    ``punctuation``, marks at the end of a word don't count.
     """
     raw, offsets = text_bytes(texts)
     if not len(raw):
@@ -99,7 +102,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(first):
         return np.empty(0, U64), counts
     up, down = _POWERS.upto(len(raw))
-    sums = np.add.reduceat(_BYTE[raw] * up[: len(raw)], first)
+    sums = np.add.reduceat((_BYTE if punctuation else _LETTERS)[raw] * up[: len(raw)], first)
     return mix(sums * down[first]), counts
 
 
