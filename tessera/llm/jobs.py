@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, embedding_dedup, minhash_dedup, packing, quality, secrets, shards, url_trust
+from tessera.llm import decontaminate, embedding_dedup, language_model, main_text, minhash_dedup, packing, quality, secrets, shards, url_trust
 from tessera.sources.tables import read_table
 
 
@@ -58,3 +58,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of links, its group and whether it is the one to keep."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document, learned from the documents that are not held out."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"))

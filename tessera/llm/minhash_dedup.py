@@ -260,3 +260,16 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         )
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
     )
+
+
+def without_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """One document of each component of near copies, with all its columns.
+
+    The one with the smallest ``doc_id`` stays; of rows that repeat both id and
+    text one stays. Documents without words link with nothing, so all ids of them stay.
+    """
+    kept = near_duplicates(documents, percent).where("kept or doc_id is null").select(
+        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text")
+    ).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

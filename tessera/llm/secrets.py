@@ -163,3 +163,13 @@ def scan_digest(documents: DataFrame) -> DataFrame:
         "doc_id", *counts, F.sha2(written(F.col("secret_base")), 256).alias("base_sha256"),
         written(F.col("secret_spans")).alias("spans"),
     )
+
+
+def redact_documents(documents: DataFrame) -> DataFrame:
+    """All documents with the secrets in ``text`` replaced; ``n_chars``, if present, follows the text."""
+    found = find_secrets(documents)
+    out = found.withColumn("text", redacted(F.col("text"), F.col("secret_spans")))
+    if "n_chars" in documents.columns:
+        changed = F.size("secret_spans") > 0
+        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return out.select(documents.columns)

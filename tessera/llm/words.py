@@ -83,6 +83,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Positions where words begin; a word ends with its text."""
+    inside = _IS_WORD[raw]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    begin = offsets[:-1][offsets[:-1] < offsets[1:]]
+    starts[begin] = inside[begin]
+    return np.flatnonzero(starts)
+
+
 def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a run of texts in order, and the number of words before each text.
 
@@ -90,14 +100,7 @@ def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray,
     ``punctuation``, marks at the end of a word don't count.
     """
     raw, offsets = text_bytes(texts)
-    if not len(raw):
-        return np.empty(0, U64), np.zeros(len(texts) + 1, np.int64)
-    inside = _IS_WORD[raw]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    begin = offsets[:-1][offsets[:-1] < offsets[1:]]
-    starts[begin] = inside[begin]
-    first = np.flatnonzero(starts)
+    first = _starts(raw, offsets)
     counts = np.searchsorted(first, offsets)
     if not len(first):
         return np.empty(0, U64), counts
@@ -106,6 +109,15 @@ def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray,
     return mix(sums * down[first]), counts
 
 
+def word_heads(texts: pa.Array) -> np.ndarray:
+    """The first three bytes of every word as a number, shorter words filled up with zeros."""
+    raw, offsets = text_bytes(texts)
+    padded = np.append(np.where(_IS_WORD[raw], _LOWER[raw], 0), [0, 0]).astype(np.int64)
+    first = _starts(raw, offsets)
+    second = padded[first + 1]
+    return (padded[first] << 16) | (second << 8) | np.where(second > 0, padded[first + 2], 0)
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and the number of runs before each text.
 
