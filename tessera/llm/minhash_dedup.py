@@ -9,12 +9,12 @@ A document is the set of its distinct five-word shingles. The steps:
    coordinates of two sketches concentrates around their Jaccard similarity.
 2. Documents with equal shingle sets form a class; only one document of each
    class goes on, so exact copies cost one row each.
-3. Classes that agree on all coordinates of a band share a bucket. Buckets are
-   compared in bounded blocks, and sketches decide which pairs are worth a look.
-4. Pairs are confirmed on the full sets, first each class with its few most
-   similar partners. Classes joined by then need no further comparison; all
-   remaining candidates between different components are confirmed as well, so
-   no cap decides what is linked.
+3. Classes that agree on all coordinates of a band share a bucket.
+4. Full buckets, as large groups of near copies make them, are cut into blocks.
+   Each pair of blocks gets its texts once, computes all exact similarities as a
+   matrix product and reports one link per class to its local group.
+5. In the other buckets, sketches decide which pairs of still separate classes
+   are worth a look, and these are confirmed on the full sets.
 
 With 32 bands of 4 coordinates a pair at similarity 0.75 shares no bucket with
 probability 5e-6, and less above it.
@@ -37,8 +37,9 @@ SHINGLE = 5
 BINS = 128
 BAND = 4
 PERCENT = 75
-BLOCK = 1024  # classes of a bucket that one comparison holds on each side
-PARTNERS = 4  # confirmed first per class; all others follow if still needed
+FULL = 32  # classes from which a bucket is compared in blocks
+BLOCK = 256  # classes on each side of such a comparison
+COLUMNS = 8192
 
 _OPEN = np.iinfo(np.uint64).max
 _SKETCHED = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
@@ -92,98 +93,117 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _compare(group: dict[str, np.ndarray], least: float, top: int | None) -> np.ndarray:
-    """Pairs of row positions of one block worth confirming.
+def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for _, part in slices(texts):
+        hashes, before = shingle_hashes(*word_hashes(part), SHINGLE)
+        for a, b in zip(before[:-1], before[1:], strict=True):
+            yield np.unique(hashes[a:b])
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """Intersection sizes of all pairs, as a product of membership matrices in bounded pieces."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = n[column] > 1
+    owner, column = owner[common], (np.cumsum(n > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.diag([float(len(s)) for s in sets])
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        member = np.zeros((len(sets), COLUMNS), np.float32)
+        member[owner[a:b], column[a:b] - first] = 1
+        total += member @ member.T
+    np.fill_diagonal(total, [len(s) for s in sets])
+    return total
+
+
+def _block_links(percent: int):
+    """One link from each class to the first class of its group within the compared blocks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        node = table.column("node").to_numpy()
+        sets = list(_sets(table.column("text")))
+        size = np.array([len(s) for s in sets])
+        shared = _shared(sets)
+        linked = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
+        group, before = np.arange(len(node)), None
+        while before is None or (group != before).any():
+            before = group
+            group = np.where(linked, group[None, :], len(node)).min(axis=1)
+        moved = group != np.arange(len(node))
+        return pa.table({"a": node[moved], "b": node[group[moved]]})
 
-    A pair counts only in the first band that its two classes share, so it leaves
-    one block only. ``top`` keeps each class's most similar partners.
+    return run
+
+
+def _full_buckets(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links within buckets of many classes; every two blocks of a bucket meet in one group."""
+    blocks = F.ceil(F.col("n") / F.lit(BLOCK)).cast("long")
+    dealt = (
+        members.where(F.col("n") > FULL).select("bucket", "node", "n").join(texts, "node")
+        .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "text")
+    )
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(_block_links(percent), "a long, b long")
+
+
+def _similar(group: dict[str, np.ndarray], least: float) -> np.ndarray:
+    """Pairs of row positions of one bucket worth confirming.
+
+    A pair counts only in the first band that its two classes share, so it leaves one bucket only.
     """
-    n = len(group["node"])
-    own, sketch, root = group["own"], group["sketch"], group["root"]
-    across = own.min() != own.max()
-    found = []
-    step = max(1, (1 << 23) // (n * BINS))
-    for a in range(0, n, step):
-        equal = sketch[a : a + step, None, :] == sketch[None, :, :]
-        share = equal.sum(axis=2)
-        fit = (share >= least * BINS) & (root[a : a + step, None] != root[None, :])
-        fit &= own[a : a + step, None] < own[None, :] if across else np.arange(a, min(a + step, n))[:, None] < np.arange(n)
-        i, j = np.nonzero(fit)
-        bands = equal[i, j].reshape(len(i), BINS // BAND, BAND).all(axis=2)
-        first = bands.argmax(axis=1) == group["band"][0]
-        found.append(np.stack([i[first] + a, j[first], share[i, j][first]], axis=1))
-    pairs = np.concatenate(found)
-    if top is not None and len(pairs) > top:
-        keep = np.zeros(len(pairs), bool)
-        for side in (0, 1):
-            order = np.lexsort((-pairs[:, 2], pairs[:, side]))
-            of = pairs[order, side]
-            start = np.searchsorted(of, of)
-            keep[order[np.arange(len(of)) - start < top]] = True
-        pairs = pairs[keep]
-    return pairs[:, :2]
-
-
-def _compare_batches(least: float, top: int | None):
-    names = ["bucket", "low", "high", "own", "band", "node", "root"]
+    equal = group["sketch"][:, None, :] == group["sketch"][None, :, :]
+    fit = np.triu(equal.sum(axis=2) >= least * BINS, 1) & (group["root"][:, None] != group["root"][None, :])
+    i, j = np.nonzero(fit)
+    bands = equal[i, j].reshape(len(i), BINS // BAND, BAND).all(axis=2)
+    first = bands.argmax(axis=1) == group["band"][0]
+    return np.stack([i[first], j[first]], axis=1)
+
+
+def _similar_batches(least: float):
+    def pairs(rows: dict[str, np.ndarray], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+        out = []
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            if b - a > 1:
+                group = {k: v[a:b] for k, v in rows.items()}
+                out.append(group["node"][_similar(group, least)])
+        if out:
+            both = np.concatenate(out)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] | None = None
-
-        def pairs_of(rows: dict[str, np.ndarray], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
-            out = []
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                if b - a > 1:
-                    group = {k: v[a:b] for k, v in rows.items()}
-                    out.append(group["node"][_compare(group, least, top)])
-            if out:
-                both = np.concatenate(out)
-                yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
-
         for batch in batches:
-            rows = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in names}
+            rows = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in ("bucket", "band", "node", "root")}
             rows["sketch"] = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, BINS)
             if held is not None:
                 rows = {k: np.concatenate([held[k], v]) for k, v in rows.items()}
-            change = (np.diff(rows["bucket"]) != 0) | (np.diff(rows["low"]) != 0) | (np.diff(rows["high"]) != 0)
-            edges = np.concatenate([[0], np.flatnonzero(change) + 1])
-            yield from pairs_of(rows, edges)
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(rows["bucket"])) + 1])
+            yield from pairs(rows, edges)
             held = {k: v[edges[-1] :] for k, v in rows.items()}
         if held is not None:
-            yield from pairs_of(held, np.array([0, len(held["node"])]))
+            yield from pairs(held, np.array([0, len(held["node"])]))
 
     return run
 
 
-def _candidates(members: DataFrame, least: float, top: int | None) -> DataFrame:
-    """Pairs of classes in shared buckets whose roots differ; large buckets go in pairs of blocks."""
-    blocks = F.ceil(F.col("n") / F.lit(BLOCK)).cast("long")
-    dealt = (
-        members.withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select(
-            "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-            "own", "band", "node", "root", "sketch",
-        )
-    )
+def _candidates(members: DataFrame, least: float) -> DataFrame:
+    """Pairs of similar classes of different roots in the buckets that are not full."""
     return (
-        dealt.repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
-        .mapInArrow(_compare_batches(least, top), "a long, b long")
+        members.where(F.col("n") <= FULL).select("bucket", "band", "node", "root", "sketch")
+        .repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(_similar_batches(least), "a long, b long")
     )
 
 
 def _confirm_batches(percent: int):
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for _, part in slices(texts):
-            hashes, before = shingle_hashes(*word_hashes(part), SHINGLE)
-            for a, b in zip(before[:-1], before[1:], strict=True):
-                yield np.unique(hashes[a:b])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for one, two in zip(sets(batch.column("text_a")), sets(batch.column("text_b")), strict=True):
+            for one, two in zip(_sets(batch.column("text_a")), _sets(batch.column("text_b")), strict=True):
                 shared = len(np.intersect1d(one, two, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -241,12 +261,9 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     similarity = percent / 100
     least = similarity - 4 * (similarity * (1 - similarity) / BINS) ** 0.5
-    first_links = stored(
-        _confirm(_candidates(members.withColumn("root", F.col("node")), least, PARTNERS), texts, percent), "links"
-    )
-    roots = components(first_links)
+    roots = components(_full_buckets(members, texts, percent))
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = _confirm(_candidates(rooted, least, None), texts, percent)
+    rest = _confirm(_candidates(rooted, least), texts, percent)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
     classes = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
