@@ -11,6 +11,7 @@ so whole texts of any length are scored in one pass without a shuffle.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,8 +116,13 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.nda
         documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
         .mapInArrow(_training_batches, "label int, features binary").toArrow()
     )
-    features = [np.frombuffer(x, np.int32) for x in rows.column("features").to_pylist()]
-    order = sorted(range(len(features)), key=lambda i: (len(features[i]), features[i].tobytes()))
+    if not rows.num_rows:
+        return train(np.empty(0, int), [])
+    column = rows.column("features").combine_chunks()
+    ends = np.frombuffer(column.buffers()[1], np.int32)[: len(column) + 1] // 4
+    flat = np.frombuffer(column.buffers()[2], np.int32)[: ends[-1]]
+    features = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]  # views, not copies
+    order = sorted(range(len(features)), key=lambda i: (len(features[i]), zlib.crc32(features[i])))
     return train(rows.column("label").to_numpy()[order].astype(int), [features[i] for i in order])
 
 
