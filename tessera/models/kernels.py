@@ -71,32 +71,82 @@ def gradient_parts(broadcast_vectors, subtract_label: bool):
     return run
 
 
+def logistic_parts(broadcast_vectors):
+    """Kernel: per key, ``Σ_i x_i (σ(x_i · z) - c_i)`` with ``c_i = 1`` for positive labels.
+
+    Emits ``(key, j, g)`` for touched features, ``(key, -1, count)`` and ``(key, -2, summed log-loss)``.
+    """
+
+    def run(batches):
+        vectors = broadcast_vectors.value
+        for batch in batches:
+            keys = batch.column("key").to_numpy(zero_copy_only=False)
+            positive = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64) > 0
+            rows, cols, values = _csr(batch)
+            for key in np.unique(keys):
+                z, own = vectors[int(key)], keys == key
+                keep = own[rows]
+                r, v = rows[keep], values[keep]
+                touched, c = np.unique(cols[keep], return_inverse=True)
+                margin = np.bincount(r, weights=v * z[touched][c], minlength=batch.num_rows)
+                against = np.where(positive, -margin, margin)
+                resid = np.where(positive, -1.0, 1.0) * np.exp(-np.logaddexp(0, -against))
+                g = np.bincount(c, weights=v * resid[r], minlength=len(touched))
+                j = np.concatenate([touched, [-1, -2]]).astype(np.int64)
+                sums = np.concatenate([g, [float(own.sum()), np.logaddexp(0, against[own]).sum()]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(j), key, dtype=np.int64)), pa.array(j), pa.array(sums)], names=["key", "j", "g"]
+                )
+
+    return run
+
+
+def _vector_groups(vectors: dict[int, np.ndarray]):
+    """The vectors in groups that each fit the broadcast budget; a larger one stands alone."""
+    group, size = {}, 0
+    for key, z in vectors.items():
+        if group and size + len(z) > MAX_BROADCAST_ELEMENTS:
+            yield group
+            group, size = {}, 0
+        group[int(key)] = np.asarray(z, dtype=np.float64)
+        size += len(z)
+    if group:
+        yield group
+
+
+def _summed_pass(rows: DataFrame, vectors: dict[int, np.ndarray], kernel):
+    """``{key: (dense sums per feature, {negative j: sum})}`` of a kernel over the rows of all keys."""
+    out = {}
+    for group in _vector_groups(vectors):
+        bc = rows.sparkSession.sparkContext.broadcast(group)
+        try:
+            own = rows.where(F.col("key").isin(list(group))).select("key", "label", "indices", "vals")
+            parts = own.mapInArrow(kernel(bc), GRADIENT_SCHEMA)
+            summed = collect_pandas(parts.groupBy("key", "j").agg(F.sum("g").alias("g")))
+        finally:
+            bc.unpersist()
+        for key, z in group.items():
+            part = summed[summed["key"] == key]
+            feat, rest = part[part["j"] >= 0], part[part["j"] < 0]
+            g = np.zeros(len(z))
+            g[feat["j"].to_numpy(dtype=np.int64)] = feat["g"].to_numpy()
+            out[key] = g, dict(zip(rest["j"].tolist(), rest["g"].tolist(), strict=True))
+    return out
+
+
 def gradient_pass(rows: DataFrame, vectors: dict[int, np.ndarray], subtract_label: bool = True):
     """One pass over ``rows`` (``key, label, indices, vals``) for every key's vector.
 
     Returns ``{key: (g, count)}`` with dense ``g`` of the vector's length.
     """
-    sc = rows.sparkSession.sparkContext
-    total = sum(len(z) for z in vectors.values())
-    if total > MAX_BROADCAST_ELEMENTS:
-        raise ValueError(f"vectors of {total} elements exceed the broadcast budget")
-    bc = sc.broadcast({int(k): np.asarray(z, dtype=np.float64) for k, z in vectors.items()})
-    try:
-        parts = rows.select("key", "label", "indices", "vals").mapInArrow(
-            gradient_parts(bc, subtract_label), GRADIENT_SCHEMA
-        )
-        summed = collect_pandas(parts.groupBy("key", "j").agg(F.sum("g").alias("g")))
-    finally:
-        bc.unpersist()
-    out = {}
-    for key, z in vectors.items():
-        g = np.zeros(len(z))
-        part = summed[summed["key"] == key]
-        feat = part[part["j"] >= 0]
-        g[feat["j"].to_numpy(dtype=np.int64)] = feat["g"].to_numpy()
-        cnt = part.loc[part["j"] == -1, "g"]
-        out[int(key)] = (g, float(cnt.iloc[0]) if len(cnt) else 0.0)
-    return out
+    sums = _summed_pass(rows, vectors, lambda bc: gradient_parts(bc, subtract_label))
+    return {key: (g, rest.get(-1, 0.0)) for key, (g, rest) in sums.items()}
+
+
+def logistic_pass(rows: DataFrame, vectors: dict[int, np.ndarray]):
+    """``{key: (gradient sum, count, summed log-loss)}`` of the logistic loss at every key's vector."""
+    sums = _summed_pass(rows, vectors, logistic_parts)
+    return {key: (g, rest.get(-1, 0.0), rest.get(-2, 0.0)) for key, (g, rest) in sums.items()}
 
 
 SSE_SCHEMA = T.StructType(

@@ -2,11 +2,10 @@
 
 Objective ``L(w) = mean log(1 + exp(−(2c − 1)·w·x)) + (λ/2)‖w‖²`` where the
 bias is an ordinary last feature with value 1 and is penalised like the rest.
-Training is Spark ML's distributed L-BFGS (``LogisticRegression`` without an
-intercept and without standardisation). That trainer gives a constant column a
-zero weight, so the bias would be lost; replacing ``(x, c)`` by ``(−x, 1 − c)``
-on about half of the rows (chosen by the keyed hash) leaves every loss term
-unchanged and makes the bias column non-constant.
+Training takes accelerated gradient steps on the objective as it stands, for all
+problems of a table at once: each step is one pass over the rows. The penalty makes
+the objective strongly convex, so the gradient's norm bounds the distance to the
+minimum, and that bound, not a number of steps, ends the training.
 """
 
 from __future__ import annotations
@@ -14,67 +13,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import keyed_uniform
-from tessera.session import collect_pandas, spread
+from tessera.models.kernels import logistic_pass
+from tessera.models.spectral import top_eigenvalues
+from tessera.session import spread
 
-FLIP_SEED = 7
+def fit(rows: DataFrame, widths: dict[int, int], reg: float = 0.1, gap: float = 1e-4) -> dict[int, tuple[np.ndarray, list[float]]]:
+    """Fit one problem per ``key`` of ``rows`` (``key, label, indices, vals``).
 
-
-def _compact_vectors(used_broadcast):
-    """Row-at-a-time helper: a sparse vector over the used features plus the bias."""
-
-    @F.udf(VectorUDT())
-    def build(indices, vals, flip):
-        used = used_broadcast.value
-        pos = np.searchsorted(used, np.asarray(indices, dtype=np.int64)).tolist() + [len(used)]
-        values = list(vals) + [1.0]
-        if flip:
-            values = [-x for x in values]
-        return SparseVector(len(used) + 1, pos, values)
-
-    return build
-
-
-def training_frame(rows: DataFrame, used_broadcast) -> DataFrame:
-    """``features`` over the used features with the bias last, and ``target``;
-    about half of the rows are flipped to ``(−x, 1 − c)``."""
-    flip = keyed_uniform(FLIP_SEED, 0, F.col("i")) < F.lit(0.5)
-    c = (F.col("label") > 0).cast("double")
-    return rows.select(
-        _compact_vectors(used_broadcast)(F.col("indices"), F.col("vals"), flip).alias("features"),
-        F.when(flip, 1.0 - c).otherwise(c).alias("target"),
-    )
-
-
-def fit(rows: DataFrame, d: int, reg: float = 0.1, max_iter: int = 100, tol: float = 1e-9):
-    """Fit one problem; returns (weights of length d + 1, objective history).
-
-    The optimiser works only on the features that occur in ``rows``: the loss
-    does not depend on the others, so from zero their penalised weights stay 0.
+    ``widths`` holds each key's number of features d. Returns per key the d + 1
+    weights, bias last, whose objective is within the share ``gap`` of the minimum,
+    and the objective at each step.
     """
-    n_rows = rows.count()
-    used = collect_pandas(rows.select(F.explode("indices").alias("j")).distinct())["j"]
-    used = np.sort(used.to_numpy(dtype=np.int64))
-    sc = rows.sparkSession.sparkContext
-    bc = sc.broadcast(used)
+    bias = F.create_map(*[F.lit(int(x)) for pair in widths.items() for x in pair])
+    bias = bias[F.col("key")].cast(rows.schema["indices"].dataType.elementType)
+    rows = rows.select(
+        "key", "label", F.concat("indices", F.array(bias)).alias("indices"),
+        F.concat("vals", F.array(F.lit(1.0))).alias("vals"),
+    )
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LogisticRegression(
-            featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0,
-            fitIntercept=False, standardization=False, maxIter=max_iter, tol=tol,
-        )
-        model = lr.fit(spread(training_frame(rows, bc), rows=n_rows))
+        counts = {r["key"]: r["n"] for r in rows.groupBy("key").agg(F.count("*").alias("n")).collect()}
+        sizes = {key: d + 1 for key, d in widths.items() if counts.get(key)}
+        top = top_eigenvalues(rows, sizes, counts, rel_tol=1e-3)
+        # the eigenvalue is approached from below
+        steep = {key: 1.01 * top[key] / 4 + reg for key in sizes}
+        last = {key: np.zeros(size) for key, size in sizes.items()}
+        point, done, history = dict(last), {}, {key: [] for key in sizes}
+        while point:
+            for key, (g, n, loss) in logistic_pass(rows, point).items():
+                z = point[key]
+                grad = g / n + reg * z
+                value = penalised_objective(loss, n, z, reg)
+                history[key].append(value)
+                if grad @ grad / (2 * reg) <= gap * value:
+                    done[key] = point.pop(key), history[key]
+                    continue
+                w = z - grad / steep[key]
+                pace = np.sqrt(steep[key] / reg)
+                point[key] = w + (pace - 1) / (pace + 1) * (w - last[key])
+                last[key] = w
     finally:
-        bc.unpersist()
-    compact = model.coefficients.toArray()
-    w = np.zeros(d + 1)
-    w[used] = compact[:-1]
-    w[d] = compact[-1]
-    return w, list(model.summary.objectiveHistory)
+        rows.unpersist()
+    return done
 
 
 def objective_parts(rows: DataFrame, weights: DataFrame, intercept: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -39,8 +39,8 @@ def to_blocks(
     tiles = (
         cells.select(
             *by,
-            F.floor(F.col("i") / R).cast("bigint").alias("bi"),
-            F.floor(F.col("j") / C).cast("bigint").alias("bj"),
+            F.expr(f"i div {R}").alias("bi"),
+            F.expr(f"j div {C}").alias("bj"),
             F.struct(
                 (F.col("i") % R).cast("int").alias("r"),
                 (F.col("j") % C).cast("int").alias("c"),

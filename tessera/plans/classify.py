@@ -3,8 +3,6 @@ exact ROC area, the whole train-and-evaluate job, and the embedding model."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +43,16 @@ def _fitted(spark: SparkSession, data_dir: str):
     return rows, _FITS[key]
 
 
-def _fit_all(rows: DataFrame, fits: pd.DataFrame, parallel: int = 4):
-    """Fit every dataset; independent fits run as concurrent Spark jobs."""
-
-    def one(f):
-        train = rows.where((F.col("dataset") == f.dataset) & (F.col("split") == 0))
-        w, history = logistic.fit(train, int(f.d), REG, max_iter=100, tol=1e-5)
-        return f.dataset, (int(f.d), w, history)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return dict(pool.map(one, list(fits.itertuples())))
+def _fit_all(rows: DataFrame, fits: pd.DataFrame):
+    """Fit all datasets together; every step is one pass over their training rows."""
+    names = dict(enumerate(fits["dataset"].tolist()))
+    if not names:
+        return {}
+    number = F.create_map(*[F.lit(x) for key, name in names.items() for x in (name, key)])
+    train = rows.where(F.col("split") == 0).withColumn("key", number[F.col("dataset")].cast("long"))
+    widths = dict(zip(names, fits["d"].astype(int).tolist(), strict=True))
+    found = logistic.fit(train, widths, REG)
+    return {names[key]: (widths[key], *found[key]) for key in names if key in found}
 
 
 def _weights_frame(spark: SparkSession, results) -> DataFrame:
@@ -134,7 +132,7 @@ def embedding_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = embedding_rows(spark, data_dir, require_label=True).withColumn(
         "label", (F.col("label") >= 5).cast("double")
     )
-    w, _ = logistic.fit(rows, 64, REG, max_iter=500, tol=1e-12)
+    w, _ = logistic.fit(rows.withColumn("key", F.lit(0).cast("long")), {0: 64}, REG, gap=1e-15)[0]
     weights = spark.createDataFrame(
         pd.DataFrame({"k": 0, "j": np.arange(64, dtype=np.int64), "w": w[:64]})
     )

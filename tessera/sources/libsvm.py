@@ -82,16 +82,17 @@ def parse_lines(df: DataFrame, clean: str, index_base: str, n_features: str) ->
         F.transform(
             F.slice(F.col("_toks"), 2, F.size("_toks") - 1),
             lambda t: F.struct(
-                (F.substring_index(t, ":", 1).try_cast("bigint") - base).alias("j"),
+                F.try_subtract(F.substring_index(t, ":", 1).try_cast("bigint"), base).alias("j"),
                 F.substring_index(t, ":", -1).try_cast("double").alias("v"),
             ),
         ),
     )
     # One pattern over the whole line checks the syntax of every feature token;
-    # the per-token lambda only catches numbers that overflow.
+    # the per-token lambdas only catch numbers that overflow: an index beyond 64
+    # bits is out of range, such a value is a bad token.
     syntax_ok = F.col(clean).rlike(rf"\A[^ \t]+{FEATURES_PATTERN}\z")
-    overflow = F.exists("_pairs", lambda p: p["j"].isNull() | ~_finite(p["v"]))
-    out_of_range = F.exists("_pairs", lambda p: (p["j"] < 0) | (nf.isNotNull() & (p["j"] >= nf)))
+    overflow = F.exists("_pairs", lambda p: ~_finite(p["v"]))
+    out_of_range = F.exists("_pairs", lambda p: p["j"].isNull() | (p["j"] < 0) | (nf.isNotNull() & (p["j"] >= nf)))
     df = df.withColumn(
         "status",
         F.when(~F.col("_label_ok"), F.lit(BAD_LABEL))

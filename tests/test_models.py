@@ -162,7 +162,10 @@ def test_embedding_logreg_is_the_optimum(spark, sf001):
 
 def test_logreg_fit_near_optimum(spark, sf001, ref):
     got = classify.logreg_fit(spark, sf001).toPandas()
-    for ds in ["fraud_counts_v7", "news_pixels_v8"]:
+    assert got.dataset.nunique() >= 10
+    for ds in got.dataset.unique():
+        if (got.dataset == ds).sum() > 3000:  # a dense Newton solve would not fit
+            continue
         X, y, ids = _dense(ref, ds)
         train = np.array([u(11, 0, i) < 0.6 for i in ids])
         Xb = np.hstack([X[train], np.ones((train.sum(), 1))])

@@ -89,3 +89,12 @@ def test_write_entries_csv_round_trip(spark, sf001):
     )
     a = named.cells(spark, sf001).select("mat", "i", "j", "v")
     assert back.exceptAll(a).count() == 0 and a.exceptAll(back).count() == 0
+
+
+def test_blocks_of_very_large_ids_come_back_exactly(spark):
+    from tessera.operators.tiles import to_blocks
+
+    big = (1 << 60) + 1023
+    cells = spark.createDataFrame([("a", big, 5, 1.0)], "mat string, i long, j long, v double")
+    block = to_blocks(cells, ["mat"]).collect()[0]
+    assert block.bi * 1024 + block.cells[0].r == big
