@@ -97,11 +97,21 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def collect_pandas(df):
-    """``df`` as a pandas table through Arrow, whatever the session's settings.
+    """``df.toPandas()`` through Arrow batches, whatever the session default.
 
     Used only for model-sized results (weights, statistics of one round).
     """
-    return df.toArrow().to_pandas()
+    spark = df.sparkSession
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        return df.toPandas()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def frame_from_pandas(spark: SparkSession, pdf, schema=None):
