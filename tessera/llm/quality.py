@@ -102,13 +102,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
+def fit(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """Train on at most ``sample`` labelled documents outside the test rows, drawn by hash.
 
-    ``labels``: ``doc_id, quality`` (0 or 1; null rows are ignored).
+    ``labelled``: ``doc_id, quality`` (0 or 1; null rows are ignored).
     """
     drawn = (
-        labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+        labelled.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id").agg(F.min("quality").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
@@ -118,12 +118,13 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.nda
     )
     if not rows.num_rows:
         return train(np.empty(0, int), [])
-    column = rows.column("features").combine_chunks()
+    labels, column = rows.column("label").to_numpy().astype(int), rows.column("features").combine_chunks()
+    del rows  # its chunks are as large as the combined column
     ends = np.frombuffer(column.buffers()[1], np.int32)[: len(column) + 1] // 4
     flat = np.frombuffer(column.buffers()[2], np.int32)[: ends[-1]]
     features = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]  # views, not copies
     order = sorted(range(len(features)), key=lambda i: (len(features[i]), zlib.crc32(features[i])))
-    return train(rows.column("label").to_numpy()[order].astype(int), [features[i] for i in order])
+    return train(labels[order], [features[i] for i in order])
 
 
 def _probabilities(texts: pa.Array, parts: np.ndarray) -> np.ndarray:
