@@ -102,7 +102,7 @@ def _encoded(column: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, np.ndarr
         before = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(h[4]) for h in held]))])
         return (held[0][0], *(np.concatenate([h[k] for h in held]) for k in (1, 2, 3)), before)
 
-    for first, texts in slices(column):
+    for first, texts in slices(column, 1 << 21):
         words, counts = word_hashes(texts)
         ids, known = lexicon.look_up(words, _groups(texts))
         all_ids, before = _with_ends(ids, counts, END)

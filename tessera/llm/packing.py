@@ -32,7 +32,7 @@ GRID = 8  # lengths are planned in steps of eight tokens
 END = 0
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-KNOWN = 1 << 20  # distinct chunks whose tokens a worker remembers
+KNOWN = 1 << 19  # distinct chunks whose tokens a worker remembers
 
 # First bytes of characters that are never white space; a space before one starts a new token.
 _VISIBLE = np.zeros(256, bool)
@@ -86,11 +86,11 @@ class Tokens:
                 self.size.append(len(ids))
                 self.ids.extend(ids)
             known[n] = place
-        size = np.array(self.size)[known][kind]
-        start = np.array(self.start)[known][kind]
+        size = np.frombuffer(self.size, np.int64)[known][kind]
+        start = np.frombuffer(self.start, np.int64)[known][kind]
         before = np.concatenate([[0], np.cumsum(size)])
-        flat = np.array(self.ids)[np.repeat(start - before[:-1], size) + np.arange(before[-1])]
-        return flat.astype(np.int32), before[np.searchsorted(first, offsets)]
+        flat = np.frombuffer(self.ids, np.int32)[np.repeat(start - before[:-1], size) + np.arange(before[-1])]
+        return flat, before[np.searchsorted(first, offsets)]
 
 
 _LOADED: dict[str, Tokens] = {}

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -47,7 +47,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = 1 << (n - 1).bit_length()
             self.up, self.down = (
                 np.cumprod(np.concatenate([np.ones(1, U64), np.full(size - 1, base, U64)]))
                 for base in (_STEP, _BACK)
