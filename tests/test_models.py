@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tessera.functions.hashing import keyed_uniform_py as u
+from tessera.models import lasso
 from tessera.plans import classify, solvers
 from tests import libsvm_brute
 
@@ -82,7 +83,6 @@ def test_lasso_ca_sfista_matches_numpy(spark, sf001, tmp_path, expected_weights)
 
 
 def test_lasso_ca_resumes_from_saved_rounds(spark, sf001, tmp_path, expected_weights):
-    from tessera.models import lasso
 
     state = str(tmp_path / "state")
     rows, runs = solvers._runs(spark, sf001)
@@ -246,7 +246,6 @@ def test_lasso_path_matches_numpy(spark, sf001, ref):
 
 @pytest.mark.parametrize("round_size", [1, 2, 7])
 def test_round_batched_iterates_equal_per_step_iterates(spark, sf001, round_size):
-    from tessera.models import lasso
 
     rows = solvers.embedding_problem(spark, sf001, True, 0.2, 1).cache()
     n = rows.count()
@@ -264,3 +263,30 @@ def test_logreg_score_matches_sql(spark, sf001, duck):
     got = classify.logreg_score(spark, sf001).toPandas()
     want = duck.execute(classify.LOGREG_SCORE_SQL).df()
     assert_frames_match(got, want, ["model_id", "i"], rel=1e-12, abs_tol=1e-12)
+
+
+def test_path_of_a_wide_run_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    n, d, steps, points, lam, eta = 40, 20_000, 3, 3, 0.01, 0.2
+    where = [sorted({0, *rng.choice(d, 5, replace=False).tolist()}) for _ in range(n)]
+    dense = np.zeros((n, d))
+    for i, js in enumerate(where):
+        dense[i, js] = rng.normal(size=len(js))
+    y = dense[:, 0] * 2 + rng.normal(size=n)
+    rows = spark.createDataFrame(
+        [(1, 1, 0.5, d, i, float(y[i]), js, dense[i, js].tolist()) for i, js in enumerate(where)],
+        "key long, seed long, fraction double, d long, i long, label double, indices array<long>, vals array<double>",
+    ).coalesce(2)
+    got = lasso.regularization_path(rows, [lasso.LassoRun(1, lam, eta, steps, steps, 0.5, 1, d, n)], points)
+    w = np.zeros(d)
+    for p, at in enumerate(np.geomspace(np.abs(dense.T @ y).max() / n, lam, points)):
+        before = w
+        for k in range(1, steps + 1):
+            z = w + max(k - 2, 0) / (k + 1) * (w - before)
+            step = z - eta * dense.T @ (dense @ z - y) / n
+            before, w = w, np.sign(step) * np.maximum(np.abs(step) - eta * at, 0)
+        objective = ((dense @ w - y) ** 2).sum() / (2 * n) + at * np.abs(w).sum()
+        assert got[p][:2] == (1, p)
+        np.testing.assert_allclose(got[p][2:4], (at, objective), rtol=1e-9)
+        if p:  # at the first λ the largest gradient equals the threshold up to rounding
+            assert got[p][4] == (w != 0).sum() > 0
