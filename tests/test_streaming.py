@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tessera.plans import datasets
 from tessera.streaming import libsvm_stream
@@ -78,3 +79,33 @@ def test_restart_and_replayed_batch(spark, odd, tmp_path):
     got = libsvm_stream.current_cells(state).toPandas()
     want = libsvm_brute.read(lines, catalog, per_file=True)
     assert_frames_match(got, want, ["path", "line_no", "j"])
+
+
+def test_batch_stopped_between_its_writes(spark, tmp_path, monkeypatch):
+    cat = spark.createDataFrame([("d", 1, 9)], "dataset string, index_base int, n_features int")
+    batch = spark.createDataFrame(
+        [("d", "/a", 0, "1 1:2 3:4"), ("d", "/a", 10, "1 x:y"), ("d", "/b", 0, "0 3:5")],
+        "dataset string, path string, byte_offset long, line string",
+    ).selectExpr("dataset", "path", "timestamp_ntz'2026-10-01' as file_mtime", "byte_offset", "line").coalesce(1)
+    state = libsvm_stream.LibsvmStreamState(spark, str(tmp_path / "state"), cat, buckets=2)
+    write = DataFrameWriter.parquet
+    for stop in (1, 2, 3):
+        written = []
+
+        def stopping(self, path, *args, **kwargs):
+            write(self, path, *args, **kwargs)
+            written.append(path)
+            if len(written) == stop:
+                raise InterruptedError(path)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", stopping)
+            with pytest.raises(InterruptedError):
+                state.apply(batch, 0)
+        assert state.lines() is None
+    state.apply(batch, 0)
+    cells = libsvm_stream.current_cells(state).collect()
+    assert sorted(map(tuple, cells)) == [("d", "/a", 0, 0, 2.0), ("d", "/a", 0, 2, 4.0), ("d", "/b", 0, 2, 5.0)]
+    assert [(r.path, r.byte_offset) for r in libsvm_stream.current_bad_lines(state).collect()] == [("/a", 10)]
+    gram = {(r.i, r.j): r.v for r in libsvm_stream.current_gram(state).collect()}
+    assert gram == {(0, 0): 4.0, (0, 2): 8.0, (2, 0): 8.0, (2, 2): 41.0}
