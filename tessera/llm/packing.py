@@ -58,8 +58,9 @@ class Tokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.start, self.size, self.ids = array("q"), array("q"), array("i")
+        self.chunks = np.empty(0, U64)  # sorted hashes; where their ids start, and how many
+        self.start = self.size = np.empty(0, np.int64)
+        self.ids = array("i")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a run of texts in order, and the number of ids before each text."""
@@ -73,21 +74,21 @@ class Tokens:
         up, down = _POWERS.upto(len(raw))
         hashes = mix(np.add.reduceat(_BYTE[raw] * up[: len(raw)], first) * down[first])
         kinds, at, kind = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.place) > KNOWN:
+        if len(self.chunks) > KNOWN:
             self._forget()
-        ends = np.append(first[1:], len(raw))
-        data, known = raw.tobytes(), np.empty(len(kinds), np.int64)
-        for n, key in enumerate(kinds.tolist()):
-            place = self.place.get(key)
-            if place is None:
-                ids = self.encoding.encode_ordinary(data[first[at[n]] : ends[at[n]]].decode())
-                place = self.place[key] = len(self.start)
-                self.start.append(len(self.ids))
-                self.size.append(len(ids))
+        place = np.searchsorted(self.chunks, kinds)
+        new = np.flatnonzero(place == np.searchsorted(self.chunks, kinds, side="right"))
+        if len(new):
+            ends, data, lengths, known = np.append(first[1:], len(raw)), raw.tobytes(), [], len(self.ids)
+            for n in at[new].tolist():
+                ids = self.encoding.encode_ordinary(data[first[n] : ends[n]].decode())
+                lengths.append(len(ids))
                 self.ids.extend(ids)
-            known[n] = place
-        size = np.frombuffer(self.size, np.int64)[known][kind]
-        start = np.frombuffer(self.start, np.int64)[known][kind]
+            self.start = np.insert(self.start, place[new], known + np.cumsum(lengths) - lengths)
+            self.size = np.insert(self.size, place[new], lengths)
+            self.chunks = np.insert(self.chunks, place[new], kinds[new])
+            place = np.searchsorted(self.chunks, kinds)
+        size, start = self.size[place][kind], self.start[place][kind]
         before = np.concatenate([[0], np.cumsum(size)])
         flat = np.frombuffer(self.ids, np.int32)[np.repeat(start - before[:-1], size) + np.arange(before[-1])]
         return flat, before[np.searchsorted(first, offsets)]
