@@ -12,10 +12,10 @@ from tessera.models import logistic
 from tessera.operators import sampling
 from tessera.plans.datasets import LIBSVM_CTES
 from tessera.plans.datasets import rows as good_rows
-from tessera.session import collect_pandas, frame_from_pandas, output_dir, path_identity
+from tessera.session import collect_pandas, frame_from_pandas, output_dir
 from tessera.sources.libsvm import ingested
 from tessera.sources.matrices import embedding_rows
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, tables_version
 
 REG = 0.1
 BY = ["dataset"]
@@ -35,9 +35,9 @@ _FITS: dict[tuple[str, str], dict] = {}
 
 def _fitted(spark: SparkSession, data_dir: str):
     """Training rows and the fitted model of every binary dataset, fitted once per
-    application and data folder."""
+    application and state of the tables' files."""
     rows, fits = _binary_training(spark, data_dir)
-    key = (spark.sparkContext.applicationId, path_identity(data_dir))
+    key = (spark.sparkContext.applicationId, tables_version(spark, data_dir, "svm_lines", "datasets"))
     if key not in _FITS:
         _FITS[key] = _fit_all(rows, fits)
     return rows, _FITS[key]

@@ -53,7 +53,7 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     commit.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
     latest = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).collect()[0][0]
     return {
-        name: spark.read.parquet(f"{root}/{name}/version={latest}").select(*df.columns)
+        name: spark.read.schema(df.schema).parquet(f"{root}/{name}/version={latest}").select(*df.columns)
         for name, df in tables.items()
     }
 

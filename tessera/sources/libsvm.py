@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import DECIMAL_PATTERN, FEATURES_PATTERN
-from tessera.session import path_identity, scratch_dir
-from tessera.sources.tables import read_table
+from tessera.session import scratch_dir
+from tessera.sources.tables import read_table, tables_version
 
 DEFAULT_BUCKET_BYTES = 1 << 26
 
@@ -107,15 +107,30 @@ def parse_lines(df: DataFrame, clean: str, index_base: str, n_features: str) ->
         "_ujs", F.array_distinct("_js")
     )
     no_repeat = F.size("_ujs") == F.size("_js")
+    # Where each index begins among the sorted tokens, so that every token is read once.
+    df = df.withColumn(
+        "_begins",
+        F.when(
+            ~no_repeat,
+            F.filter(
+                F.sequence(F.lit(1), F.size("_js")),
+                lambda k: (k == 1) | (F.get("_js", k - 1) != F.get("_js", k - 2)),
+            ),
+        ),
+    )
     merged_vals = F.transform(
-        "_ujs",
-        lambda u: F.aggregate(F.filter("_ordered", lambda p: p["j"] == u), F.lit(0.0), lambda acc, p: acc + p["v"]),
+        "_begins",
+        lambda k, n: F.aggregate(
+            F.slice("_ordered", k, F.coalesce(F.get("_begins", n + 1), F.size("_js") + 1) - k),
+            F.lit(0.0),
+            lambda acc, p: acc + p["v"],
+        ),
     )
     return (
         df.withColumn("label", F.when(F.col("_label_ok"), label_tok.try_cast("double")))
         .withColumn("indices", F.when(no_repeat, F.col("_js")).otherwise(F.col("_ujs")))
         .withColumn("vals", F.when(no_repeat, F.transform("_ordered", lambda p: p["v"])).otherwise(merged_vals))
-        .drop("_toks", "_label_ok", "_pairs", "_ordered", "_js", "_ujs")
+        .drop("_toks", "_label_ok", "_pairs", "_ordered", "_js", "_ujs", "_begins")
     )
 
 
@@ -248,10 +263,10 @@ def ingest(
 def ingested(spark: SparkSession, data_dir: str) -> Ingested:
     """The ingested ``svm_lines``/``datasets`` tables of a data folder.
 
-    The numbered table is written once per application and data folder and
-    reused by every query of the session.
+    The numbered table is written once per application and state of the tables'
+    files, and reused by every query of the session.
     """
-    key = (spark.sparkContext.applicationId, path_identity(data_dir))
+    key = (spark.sparkContext.applicationId, tables_version(spark, data_dir, "svm_lines", "datasets"))
     lines = read_table(spark, data_dir, "svm_lines")
     catalog = read_table(spark, data_dir, "datasets")
     if key in _MEMO:
