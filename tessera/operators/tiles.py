@@ -158,7 +158,8 @@ def block_matmul(
     """Product of two tiled matrices, returned as summed cells ``by..., i, j, v``.
 
     The tiles must share the inner block size: A's column tiles meet B's row
-    tiles on the block index. Shapes must conform where both are known.
+    tiles on the block index. Two tiles that meet with different inner sizes stop
+    the job: the matrices' shapes do not conform.
     """
     a = a_blocks.select(
         *by, F.col("bi").alias("a_bi"), F.col("bj").alias("_bk"), "n_rows",
@@ -168,9 +169,10 @@ def block_matmul(
         *by, F.col("bi").alias("_bk"), F.col("bj").alias("b_bj"),
         F.col("n_rows").alias("_b_inner"), "n_cols", F.col("cells").alias("b_cells"),
     )
+    mismatch = F.raise_error(F.lit("shapes do not conform: inner tile sizes differ")).cast("int")
+    inner = F.when(F.col("n_inner") == F.col("_b_inner"), F.col("n_inner")).otherwise(mismatch)
     pairs = a.join(b, [*by, "_bk"]).select(
-        *by, "a_bi", "b_bj", "n_rows", F.greatest("n_inner", "_b_inner").alias("n_inner"), "n_cols",
-        "a_cells", "b_cells",
+        *by, "a_bi", "b_bj", "n_rows", inner.alias("n_inner"), "n_cols", "a_cells", "b_cells",
     )
     schema = T.StructType(
         [pairs.schema[k] for k in by]

@@ -70,15 +70,22 @@ def gram_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return algebra.gram_rows(cells(spark, data_dir), BY)
 
 
+def _square_shape(a: DataFrame) -> DataFrame:
+    """Rows and columns of the named matrices share one id space."""
+    side = F.greatest("n_rows", "n_cols")
+    return algebra.matrix_shape(a, BY).select(*BY, side.alias("n_rows"), side.alias("n_cols"))
+
+
 def block_matmul(spark: SparkSession, data_dir: str) -> DataFrame:
-    blocks = to_blocks(spark, data_dir)
+    a = cells(spark, data_dir)
+    blocks = tiles.to_blocks(a, BY, BLOCK, BLOCK, _square_shape(a))
     return tiles.block_matmul(blocks, blocks, BY, BLOCK, BLOCK, BLOCK)
 
 
 def split_block_matmul(spark: SparkSession, data_dir: str) -> DataFrame:
     """A times its 30% part (split 1 at seed 11), on tiles; B keeps A's shape."""
     a = cells(spark, data_dir)
-    shape = algebra.matrix_shape(a, BY)
+    shape = _square_shape(a)
     b = sampling.split(a, [0.7, 0.3], 11, ["i", "j"]).where(F.col("split") == 1).drop("split")
     a_blocks = tiles.to_blocks(a, BY, BLOCK, BLOCK, shape)
     b_blocks = tiles.to_blocks(b, BY, BLOCK, BLOCK, shape)

@@ -98,3 +98,12 @@ def test_blocks_of_very_large_ids_come_back_exactly(spark):
     cells = spark.createDataFrame([("a", big, 5, 1.0)], "mat string, i long, j long, v double")
     block = to_blocks(cells, ["mat"]).collect()[0]
     assert block.bi * 1024 + block.cells[0].r == big
+
+
+def test_tiled_product_rejects_shapes_that_do_not_conform(spark):
+    from tessera.operators.tiles import block_matmul, to_blocks
+
+    cells = spark.createDataFrame([(0, 0, 1.0), (1, 2, 2.0)], "i long, j long, v double")
+    blocks = to_blocks(cells)  # 2 rows, 3 columns
+    with pytest.raises(Exception, match="shapes do not conform"):
+        block_matmul(blocks, blocks).collect()
