@@ -1,11 +1,11 @@
 """Verdicts on urls: written rules first, then trust that spreads over the host graph.
 
 Hosts are linked by the absolute links of their pages and by their place in the
-domain tree (a subdomain and its parent vouch for each other). Hosts whose pages
-the rules mostly allow are trusted seeds, hosts whose pages they mostly block are
-blocked seeds. Personalised PageRank carries trust along the links, and distrust
-against them: who links to a blocked host is suspect. A host is blocked where
-distrust exceeds trust. All steps are joins and sums over one row per host or
+domain tree (a subdomain and its parent vouch for each other, up to the domain of
+two labels). Every host with pages that a rule decides is a seed: of trust by its
+share of allowed pages, of distrust by its share of blocked ones. Personalised
+PageRank carries trust along the links, and distrust against them: who links to a
+blocked host is suspect. A host is blocked where distrust exceeds trust. All steps are joins and sums over one row per host or
 link; a host with very many pages is summed up before anything is shuffled.
 """
 
@@ -56,13 +56,17 @@ def _decide(host: Column, path: Column, rules: tuple) -> tuple[Column, Column]:
 def host_links(pages: DataFrame) -> DataFrame:
     """``src, dst, n``: links between different hosts, counted per pair before the shuffle.
 
-    Takes ``host`` and ``html``. Parent domains of at least two labels are linked both ways.
+    Takes ``host`` and ``html``. Each host is linked both ways with its parent domain, that
+    one with its own parent, and so on up to two labels, whether or not these have pages.
     """
     linked = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("dst"))
     written = linked.select(F.col("host").alias("src"), F.translate("dst", _UPPER, _LOWER).alias("dst"))
-    tree = pages.select("host").distinct().where(F.size(F.split("host", r"\.")) > 2).select(
-        "host", F.expr("substring(host, instr(host, '.') + 1)").alias("parent")
-    )
+    tree = pages.select("host").distinct().withColumn("labels", F.size(F.split("host", r"\."))).where("labels > 2").select(
+        F.expr(
+            "inline(transform(sequence(2, labels - 1), k -> struct("
+            "substring_index(host, '.', -k - 1) as host, substring_index(host, '.', -k) as parent)))"
+        )
+    ).distinct()
     kin = tree.select(F.col("host").alias("src"), F.col("parent").alias("dst")).union(
         tree.select(F.col("parent").alias("src"), F.col("host").alias("dst"))
     )
@@ -72,8 +76,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rest: float = REST) -> DataFrame:
     """Personalised PageRank of several topics at once: ``topic, host, score`` of all hosts reached.
 
-    ``links``: ``topic, src, dst, n``. ``seeds``: ``topic, host``; the seeds of a topic
-    share a mass of 1 equally. Steps go on until less than ``rest`` of the mass is
+    ``links``: ``topic, src, dst, n``. ``seeds``: ``topic, host, weight``; all seeds share a
+    mass of 1 by weight, so scores of different topics compare. Steps go on until less than ``rest`` of the mass is
     still under way, which takes as many steps at any size of the graph.
     """
     out = links.groupBy("topic", "src").agg(F.sum("n").alias("all"))
@@ -81,8 +85,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rest: f
         links.join(out, ["topic", "src"]).select("topic", "src", "dst", (damping * F.col("n") / F.col("all")).alias("share")),
         "link-shares",
     )
-    size = seeds.groupBy("topic").agg(F.count("*").alias("size"))
-    moving = stored(seeds.join(size, "topic").select("topic", "host", ((1 - damping) / F.col("size")).alias("score")), "rank")
+    total = seeds.agg(F.sum("weight")).first()[0] or 1.0
+    moving = stored(seeds.select("topic", "host", ((1 - damping) / total * F.col("weight")).alias("score")), "rank")
     arrived = [moving]
     for _ in range(math.ceil(math.log(rest) / math.log(damping))):
         moving = stored(
@@ -113,8 +117,8 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     links = stored(host_links(parsed), "host-links")
     back = links.select(F.lit("distrust").alias("topic"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
     named = hosts.where("host <> ''")
-    seeds = named.where("2 * good > pages").select(F.lit("trust").alias("topic"), "host").union(
-        named.where("2 * bad > pages").select(F.lit("distrust").alias("topic"), "host")
+    seeds = named.where("good > 0").select(F.lit("trust").alias("topic"), "host", F.expr("good / pages").alias("weight")).union(
+        named.where("bad > 0").select(F.lit("distrust").alias("topic"), "host", F.expr("bad / pages").alias("weight"))
     )
     ranks = spread(links.select(F.lit("trust").alias("topic"), "src", "dst", "n").union(back), seeds)
     ranks = ranks.groupBy("host").agg(
