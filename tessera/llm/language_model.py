@@ -4,8 +4,8 @@ Words are counted over all training documents. The most frequent ones have an
 output of their own in the model; all others share groups by their first
 letters, where the model predicts the group and the counts the word, so any text
 has a probability. Tasks train the model on their own documents, and the average
-of their weights is the next round's start; the share of documents that train is
-fixed, so training grows with the corpus while each task works alone.
+of their weights is the next round's start. Each document trains in one of the
+rounds, so the model learns from all of them while each task works alone.
 
 A bounded table of frequent words travels to the executors. Words beyond it are
 looked up by a join with the full counts, so every count is exact.
@@ -30,7 +30,6 @@ END = GROUPS
 NAMED = recurrent.CLASSES * recurrent.WORDS - recurrent.WORDS
 FREQUENT = 1 << 19  # words whose counts every executor holds
 ROUNDS = 2
-SHARE = 32  # each round trains on every 32nd training document
 TOKENS = 1 << 20  # tokens scored at once
 
 
@@ -122,7 +121,7 @@ def _average(table: pa.Table) -> pa.Table:
 
 
 def fit(training: DataFrame, lexicon: Lexicon) -> recurrent.Model:
-    """Train in rounds; weights are averaged by number of tokens, at most a few dozen models at a time."""
+    """Train on every document once, in rounds; weights are averaged by number of tokens, at most a few dozen models at a time."""
     spark = training.sparkSession
     shared_lexicon = spark.sparkContext.broadcast(lexicon)
     model = recurrent.new_model(lexicon.model_counts)
@@ -142,7 +141,7 @@ def fit(training: DataFrame, lexicon: Lexicon) -> recurrent.Model:
                     names=["task", "weight", "model"],
                 )
 
-        drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARE)) == number
+        drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == number
         models = training.where(drawn).select("text").mapInArrow(run, schema)
         for groups in (1024, 32, 1):
             models = models.groupBy(F.pmod("task", F.lit(groups)).alias("part")).applyInArrow(_average, schema)
