@@ -1,18 +1,19 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by random projections.
 
-Each pass signs every vector with random hyperplanes and sorts all vectors by the
-concatenated bits, so close vectors tend to stand next to each other; every
-vector is then compared with a bounded window of its successors. One pass misses
-many close pairs, the passes together few, and their number follows from the
-table's size and the wanted recall. Links of all passes are united into groups,
-and inside each group all vectors are compared block by block, so a dense group
-that no window covers still gets every one of its links.
+Each pass signs every vector with random hyperplanes; all vectors that share the
+leading bits are compared with each other, large buckets block by block. A pair at
+the limit shares them with a known probability, however dense the vectors around it
+lie, and the number of passes follows from that and the wanted recall. The number of
+bits is the cheapest one for the measured density: none for small tables, where one
+pass compares all pairs. Links of all passes are united into groups, and inside each
+group all vectors are compared, so every link is counted.
 
 Equal vectors are first reduced to one, with their number.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -25,10 +26,13 @@ from tessera.llm.components import components
 from tessera.llm.stored import stored
 
 COSINE = 0.95
-WINDOW = 64
 MISSED = 1e-3  # share of pairs at exactly the limit that all passes together may miss
 BITS = 63
 BLOCK = 512
+BUCKET = 2048  # vectors of a bucket compared at once
+DEEPEST = 40
+MOVED = 1000  # what sending a vector through one pass costs, in comparisons
+TASK = 20_000_000  # comparisons of a task
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -39,13 +43,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def passes_for(rows: int, cosine: float = COSINE, window: int = WINDOW, missed: float = MISSED) -> int:
-    """Passes after which a pair at the limit has met in a window with probability 1 - ``missed``.
-
-    A window spans the vectors that share about log2(rows / window) leading bits.
-    """
-    share = (1 - math.acos(cosine) / math.pi) ** max(1.0, math.log2(max(rows, 2) / window) + 1)
-    return math.ceil(math.log(missed) / math.log1p(-share))
+def passes_for(depth: int, cosine: float = COSINE, missed: float = MISSED) -> int:
+    """Passes after which a pair at the limit has shared ``depth`` leading bits with probability 1 - ``missed``."""
+    share = (1 - math.acos(cosine) / math.pi) ** depth
+    return math.ceil(math.log(missed) / math.log1p(-share)) if share < 1 else 1
 
 
 def _sign(vectors: np.ndarray, number: int) -> np.ndarray:
@@ -54,27 +55,55 @@ def _sign(vectors: np.ndarray, number: int) -> np.ndarray:
     return (vectors @ directions > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
 
-def _windows(cosine: float, window: int):
-    """Links between sorted neighbours; the last rows of a batch stay for the next."""
+def _forest(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all that the matrix ``near`` connects, fewer than it has rows."""
+    root = np.full(len(near), -1)
+    for first in np.flatnonzero(near.any(axis=1)).tolist():
+        if root[first] < 0:
+            front = np.array([first])
+            root[first] = first
+            while len(front):
+                front = np.flatnonzero(near[front].any(axis=0) & (root < 0))
+                root[front] = first
+    found = np.flatnonzero((root >= 0) & (root != np.arange(len(near))))
+    return root[found], found
+
+
+def _compare(cosine: float):
+    """Links inside each bucket, or between two blocks of it; an unfinished one waits for the next batch."""
+
+    def links(node: np.ndarray, own: np.ndarray, low: int, high: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if low == high:
+            near = vectors @ vectors.T >= cosine
+            np.fill_diagonal(near, False)
+        else:
+            near = np.zeros((len(node), len(node)), bool)
+            a, b = np.flatnonzero(own == low), np.flatnonzero(own == high)
+            near[np.ix_(a, b)] = vectors[a] @ vectors[b].T >= cosine
+            near |= near.T
+        i, j = _forest(near)
+        return node[i], node[j]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
-            rows = [batch.column("number").to_numpy(), batch.column("node").to_numpy(), _matrix(batch.column("vector"))]
-            fresh = 0 if held is None else len(held[0])
-            if held is not None:
-                rows = [np.concatenate(pair) for pair in zip(held, rows, strict=True)]
-            number, node, vectors = rows
-            pairs = []
-            for a in range(0, len(node), BLOCK):
-                end = min(len(node), a + BLOCK + window)
-                i, j = np.nonzero(vectors[a : a + BLOCK] @ vectors[a:end].T >= cosine)
-                i, j = i + a, j + a
-                near = (i < j) & (j - i <= window) & (j >= fresh) & (number[i] == number[j])
-                pairs.append(np.stack([node[i[near]], node[j[near]]], axis=1))
-            both = np.concatenate(pairs)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
-            held = [x[-window:] for x in rows]
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                keys = np.stack([batch.column(c).to_numpy() for c in ("number", "bucket", "low", "high", "own", "node")], axis=1)
+                rows = keys, _matrix(batch.column("vector"))
+                held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
+            if held is None or not len(held[0]):
+                continue
+            keys, vectors = held
+            edges = [0, *(np.flatnonzero((keys[1:, :4] != keys[:-1, :4]).any(axis=1)) + 1).tolist()]
+            if batch is None:
+                edges.append(len(keys))
+            found = [
+                links(keys[a:b, 5], keys[a:b, 4], keys[a, 2], keys[a, 3], vectors[a:b])
+                for a, b in itertools.pairwise(edges) if b - a > 1
+            ]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["a", "b"])
+            held = keys[edges[-1] :], vectors[edges[-1] :]
 
     return run
 
@@ -96,7 +125,7 @@ def _count_links(cosine: float):
     return run
 
 
-def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, window: int = WINDOW) -> DataFrame:
+def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Links and groups of vectors whose cosine is at least ``cosine``.
 
     Takes ``vec_id`` and ``embedding`` (arrays of one length; other columns are
@@ -121,7 +150,7 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, window: int
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    roots = [components(_links(part, cosine, window)) for part in _by_length(classes)]
+    roots = [components(_links(part, cosine)) for part in _by_length(classes)]
     spark = table.sparkSession
     grouped = spark.createDataFrame([], "node long, root long")
     for part in roots:
@@ -166,24 +195,45 @@ def _by_length(classes: DataFrame) -> list[DataFrame]:
     return [classes.where(F.size("vector") == n) for n in sorted(lengths)]
 
 
-def _links(classes: DataFrame, cosine: float, window: int) -> DataFrame:
-    """Distinct links found by all passes over vectors of one length."""
-    rows = classes.count()
-    passes = passes_for(rows, cosine, window)
+def _signed(classes: DataFrame, passes: int, depth: int, whole: bool) -> DataFrame:
+    """``number, bucket, node`` of every vector in every pass, with the vector if ``whole``."""
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch.column("vector"))
             for number in range(passes):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(vectors), number)), pa.array(_sign(vectors, number)), batch.column("node"), batch.column("vector")],
-                    names=["number", "key", "node", "vector"],
-                )
+                columns = [pa.array(np.full(len(vectors), number)), pa.array(_sign(vectors, number) >> (BITS - depth)), batch.column("node")]
+                names = ["number", "bucket", "node"]
+                if whole:
+                    columns, names = [*columns, batch.column("vector")], [*names, "vector"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kind = classes.schema["vector"].dataType.simpleString()
-    sorted_rows = (
-        classes.select("node", "vector").mapInArrow(signed, f"number long, key long, node long, vector {kind}")
-        .repartitionByRange(max(passes, -(-passes * rows // 50_000)), "number", "key")
-        .sortWithinPartitions("number", "key")
+    return classes.select("node", "vector").mapInArrow(run, "number long, bucket long, node long" + f", vector {kind}" * whole)
+
+
+def _links(classes: DataFrame, cosine: float) -> DataFrame:
+    """Links over vectors of one length that connect all near ones."""
+    rows = classes.count()
+    shared = (
+        _signed(classes, 1, BITS, False).select("bucket", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST))).alias("depth"))
+        .groupBy("depth", F.expr(f"shiftright(bucket, {BITS} - depth)")).agg(F.count("*").cast("double").alias("n"))
+        .groupBy("depth").agg(F.sum(F.col("n") * F.col("n") / 2).alias("pairs"))
+    )
+    costs = {r["depth"]: passes_for(r["depth"], cosine) * (MOVED * rows + r["pairs"]) for r in shared.collect()}
+    depth = min(costs, key=lambda d: (costs[d], d))
+    passes = passes_for(depth, cosine)
+    sizes = (
+        _signed(classes, passes, depth, False).groupBy("number", "bucket").agg(F.count("*").alias("size"))
+        .where(F.col("size") > BUCKET).select("number", "bucket", F.ceil(F.col("size") / BUCKET).cast("long").alias("blocks"))
+    )
+    where = ["number", "bucket", "low", "high"]
+    dealt = (
+        _signed(classes, passes, depth, True).join(sizes, ["number", "bucket"], "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("number", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "vector")
+        .repartition(math.ceil(costs[depth] / TASK), *where).sortWithinPartitions(*where)
     )
-    return sorted_rows.mapInArrow(_windows(cosine, window), "a long, b long").distinct()
+    return dealt.mapInArrow(_compare(cosine), "a long, b long").distinct()
