@@ -3,13 +3,15 @@
 The standard library's parser streams a page's events. Every block becomes a
 line with the number of characters and tags in it; their ratio is high in running
 text and low in menus. The ratios are smoothed with a Gaussian, and lines above
-a threshold mark the region of the article. The whole region is returned, short
-lines included; blocks that are marked as something else (menus, adverts,
-notices, comments, forms) never take part.
+a threshold mark the regions of content, which are returned in page order, short
+lines included. Article and main elements only say how far a region reaches: one
+whose text lies mostly in marked lines is kept whole. Blocks that are marked as
+something else (menus, adverts, notices, comments, forms) never take part.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -132,7 +134,7 @@ def smoothed(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The article of one page: its blocks in order, joined by an empty line; empty if there is none."""
+    """The content of one page: its blocks in order, joined by an empty line; empty if there is none."""
     if not html:
         return ""
     parser = _Lines()
@@ -143,17 +145,22 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     size = np.array([len(text) for text, *_ in lines], float)
-    ratio = smoothed(size / np.maximum(1, [tags for _, tags, *_ in lines]))
-    chosen = ratio >= min(THRESHOLD * ratio.std(), ratio.max())
+    density = size / np.maximum(1, [tags for _, tags, *_ in lines])
     region = np.array([r for *_, r in lines])
-    best = int(np.bincount(region, size * chosen).argmax())
-    if region.any() and not best:
-        best = int(np.bincount(region[region > 0], (size * chosen)[region > 0]).argmax())
-    inside = region == best
-    if not best:
-        at = np.flatnonzero(chosen)
-        linked = np.array([linked for _, _, linked, _ in lines]) > 0.5 * size
-        inside &= (np.arange(len(lines)) >= at[0]) & (np.arange(len(lines)) <= at[-1]) & ~linked
+    ratio = np.zeros(len(lines))
+    for side in (region > 0, region == 0):  # an article's text does not lift the menu beside it
+        if side.any():
+            ratio[side] = smoothed(density[side])
+    chosen = ratio >= min(THRESHOLD * ratio.std(), ratio.max())
+    linked = np.array([linked for _, _, linked, _ in lines]) > 0.5 * size
+    inside = np.zeros(len(lines), bool)
+    edges = [0, *(np.flatnonzero(np.diff(region)) + 1).tolist(), len(lines)]
+    for a, b in itertools.pairwise(edges):
+        at = np.flatnonzero(chosen[a:b]) + a
+        if region[a]:
+            inside[a:b] = 2 * size[at].sum() > size[a:b].sum()
+        elif len(at):
+            inside[at[0] : at[-1] + 1] = ~linked[at[0] : at[-1] + 1]
     return "\n\n".join(line[0] for line, keep in zip(lines, inside, strict=True) if keep)
 
 
