@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, embedding_dedup, language_model, main_text, minhash_dedup, packing, quality, secrets, shards, url_trust
+from tessera.llm import (
+    decontaminate, embedding_dedup, language_model, licenses, main_text, minhash_dedup, packing, quality, secrets, shards, url_trust,
+)
 from tessera.sources.tables import read_table
 
 
@@ -68,3 +70,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood of every document, learned from the documents that are not held out."""
     return language_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names and how far they restrict its reuse."""
+    return licenses.find_licences(read_table(spark, data_dir, "documents"))
