@@ -128,7 +128,7 @@ def gram_cols(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms
     return gram_rows(transpose(m, by), by, salts, hot_terms)
 
 
-def gram_from_rows(
+def gram_upper(
     rows: DataFrame,
     by: Keys = (),
     indices: str = "indices",
@@ -137,10 +137,9 @@ def gram_from_rows(
     long_row: int = 4096,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """``Xᵀ X`` from packed rows, as the sum of the rows' outer products.
+    """The cells of ``Xᵀ X`` with ``i <= j`` from packed rows, as the sum of the rows' outer products.
 
-    Each row emits its own pairs locally (the upper triangle only; the other
-    is mirrored after summing); the aggregate combines them map-side, so no
+    Each row emits its own pairs locally; the aggregate combines them map-side, so no
     join and no shuffle of the input rows is needed. When ``row_id`` names a
     row key, rows with more than ``long_row`` cells instead go through a
     self-join on that key with the key split over ``salts`` tasks, so one very
@@ -172,8 +171,20 @@ def gram_from_rows(
             .select(*by, "i", "j", (F.col("_a") * F.col("_b")).alias("_t"))
         )
         pairs = pairs.unionByName(long_pairs)
-    upper = pairs.groupBy(*by, "i", "j").agg(F.sum("_t").alias("v"))
-    return mirror(upper, by)
+    return pairs.groupBy(*by, "i", "j").agg(F.sum("_t").alias("v"))
+
+
+def gram_from_rows(rows: DataFrame, by: Keys = (), **options) -> DataFrame:
+    """``Xᵀ X`` from packed rows: :func:`gram_upper` with its other triangle mirrored."""
+    return mirror(gram_upper(rows, by, **options), by)
+
+
+def gram_stats(upper: DataFrame, by: Keys = ()) -> DataFrame:
+    """``nnz`` and ``frobenius`` norm of symmetric matrices given by their cells with ``i <= j``."""
+    times = F.when(F.col("i") == F.col("j"), 1).otherwise(2)
+    return upper.groupBy(*by).agg(
+        F.sum(times).cast("bigint").alias("nnz"), F.sqrt(F.sum(times * F.col("v") * F.col("v"))).alias("frobenius")
+    )
 
 
 def pack_rows(m: DataFrame, by: Keys = (), key: str = "i", other: str = "j") -> DataFrame:

@@ -193,6 +193,18 @@ def gram_cols(spark: SparkSession, data_dir: str) -> DataFrame:
     return algebra.gram_from_rows(ingested(spark, data_dir).good_rows(), BY, row_id="i")
 
 
+def dataset_gram_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells and Frobenius norm of every dataset's ``Xᵀ X``, to size products before running them.
+
+    The cells are summed and counted where they lie; one row per dataset is returned.
+    """
+    ing = ingested(spark, data_dir)
+    stats = algebra.gram_stats(algebra.gram_upper(ing.good_rows(), BY, row_id="i"), BY)
+    return ing.catalog.select("dataset").join(stats, "dataset", "left").select(
+        "dataset", F.coalesce("nnz", F.lit(0).cast("bigint")).alias("nnz"), F.coalesce("frobenius", F.lit(0.0)).alias("frobenius")
+    )
+
+
 def partition_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, the Gram matrix of its rows; files add up to :func:`gram_cols`."""
     return algebra.gram_from_rows(ingested(spark, data_dir).good_rows(), ["dataset", "path"], row_id="i")
@@ -413,6 +425,10 @@ SELECT c.dataset, c.j, sum(c.v * l.label) AS v FROM cells c JOIN labels l USING
 GRAM_COLS_SQL = LIBSVM_CTES + """
 SELECT a.dataset, a.j AS i, b.j AS j, sum(a.v * b.v) AS v FROM cells a JOIN cells b USING (dataset, i) GROUP BY 1, 2, 3
 """
+DATASET_GRAM_STATS_SQL = LIBSVM_CTES + """,
+g AS (SELECT a.dataset, a.j AS i, b.j AS j, sum(a.v * b.v) AS v FROM cells a JOIN cells b USING (dataset, i) GROUP BY 1, 2, 3)
+SELECT k.dataset, count(g.v) AS nnz, coalesce(sqrt(sum(g.v * g.v)), 0) AS frobenius FROM datasets k LEFT JOIN g USING (dataset) GROUP BY 1
+"""
 SAFE_STEP_SIZE_SQL = LIBSVM_CTES + """
 SELECT l.dataset, max(coalesce(s.sq, 0.0)) AS max_sq_norm, CASE WHEN max(coalesce(s.sq, 0.0)) > 0 THEN 1.0 / max(coalesce(s.sq, 0.0)) END AS eta FROM labels l LEFT JOIN (SELECT dataset, i, sum(v * v) AS sq FROM cells GROUP BY 1, 2) s USING (dataset, i) GROUP BY 1
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_uniform_sql
 from tessera.functions.text import number_text
-from tessera.operators import algebra, profile, sampling, stepped, tiles
+from tessera.operators import algebra, profile, sampling, similar, stepped, tiles
 from tessera.session import output_dir
 from tessera.sources.matrices import named_matrices
 
@@ -104,6 +104,11 @@ def top_busy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_rows_by_degree(cells(spark, data_dir), 10, BY)
 
 
+def top_similar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten rows most similar to each row, as for "viewed together" recommendations."""
+    return similar.top_similar(cells(spark, data_dir), 10, BY)
+
+
 def sample_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample(cells(spark, data_dir), 0.2, 1, ["i", "j"])
 
@@ -188,6 +193,20 @@ WITH n AS (SELECT mat, i, count(*) AS nnz FROM ({_A}) GROUP BY 1, 2),
 r AS (SELECT mat, i, nnz, row_number() OVER (PARTITION BY mat ORDER BY nnz DESC, i) AS rank FROM n)
 SELECT mat, rank::INTEGER AS rank, i, nnz FROM r WHERE rank <= 10
 """
+TOP_SIMILAR_ROWS_SQL = f"""
+WITH g AS ({GRAM_ROWS_SQL}),
+d AS (SELECT mat, i, v FROM g WHERE i = j AND v > 0),
+s AS (
+  SELECT g.mat, g.i, g.j, g.v / sqrt(a.v * b.v) AS similarity
+  FROM g JOIN d a ON a.mat = g.mat AND a.i = g.i JOIN d b ON b.mat = g.mat AND b.i = g.j WHERE g.i <> g.j
+),
+apart AS (
+  SELECT *, coalesce(lag(similarity) OVER (PARTITION BY mat, i ORDER BY similarity DESC, j) - similarity >= 1e-9, false) AS apart FROM s
+),
+level AS (SELECT *, sum(apart::INT) OVER (PARTITION BY mat, i ORDER BY similarity DESC, j) AS level FROM apart),
+r AS (SELECT *, row_number() OVER (PARTITION BY mat, i ORDER BY level, j) AS rank FROM level)
+SELECT mat, i, rank::INTEGER AS rank, j, similarity FROM r WHERE rank <= 10
+"""
 SAMPLE_ENTRIES_SQL = f"SELECT * FROM ({_A}) WHERE {keyed_uniform_sql('1', '0', 'i', 'j')} < 0.2"
 SPLIT_ENTRIES_SQL = f"SELECT mat, i, j, v, CASE WHEN {_U11} < 0.7 THEN 0 ELSE 1 END AS split FROM ({_A})"
 SAMPLED_GRAM_ROWS_SQL = f"""

@@ -12,6 +12,7 @@ CASES = {
     "feature_stats": ["dataset", "j"],
     "matvec_xty": ["dataset", "j"],
     "gram_cols": ["dataset", "i", "j"],
+    "dataset_gram_stats": ["dataset"],
     "safe_step_size": ["dataset"],
     "split_rows": ["dataset", "i"],
     "partition_counts": ["path"],

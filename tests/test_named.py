@@ -14,6 +14,7 @@ CASES = {
     "product_term_count": ["mat"],
     "cells_quality_report": ["mat"],
     "top_busy_rows": ["mat", "rank"],
+    "top_similar_rows": ["mat", "i", "rank"],
     "sample_entries": ["mat", "i", "j"],
     "split_entries": ["mat", "i", "j"],
     "sampled_gram_rows": ["mat", "step", "i", "j"],

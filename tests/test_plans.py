@@ -12,11 +12,11 @@ QUERIES = [
               "order_part_size_matvec", "embedding_gram"]),
     (named, ["sum_duplicates", "transpose", "matrix_add", "matrix_shape", "to_sparse_rows", "to_blocks",
              "scale_matrix", "partial_products", "matmul", "gram_rows", "block_matmul", "split_block_matmul",
-             "product_term_count", "cells_quality_report", "top_busy_rows", "sample_entries", "split_entries",
+             "product_term_count", "cells_quality_report", "top_busy_rows", "top_similar_rows", "sample_entries", "split_entries",
              "sampled_gram_rows", "batched_products"]),
     (datasets, ["ingest_libsvm_labels", "quarantine_bad_lines", "current_file_versions", "dataset_profile",
                 "catalog_reconcile", "libsvm_rows", "append_bias", "to_sparse_cols", "to_dense_rows", "gram_cols",
-                "partition_gram", "matvec_xty", "feature_stats", "safe_step_size", "partition_counts",
+                "dataset_gram_stats", "partition_gram", "matvec_xty", "feature_stats", "safe_step_size", "partition_counts",
                 "partition_skew", "sample_per_partition", "sample_rows", "split_rows", "take_sample",
                 "take_sample_replace", "sample_schedule", "sampled_matvec"]),
 ]
