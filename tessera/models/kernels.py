@@ -9,6 +9,9 @@ so only one vector per key ever returns to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -149,6 +152,73 @@ def logistic_pass(rows: DataFrame, vectors: dict[int, np.ndarray]):
     return {key: (g, rest.get(-1, 0.0), rest.get(-2, 0.0)) for key, (g, rest) in sums.items()}
 
 
+INTERCEPT = -1  # the feature index under which a model's intercept travels
+
+
+def margin_parts(broadcast_models):
+    """Kernel: ``w·x + b`` of each row under the model named in its column ``_model``; 0 without a model."""
+
+    def run(batches):
+        models = broadcast_models.value
+        for batch in batches:
+            of = pc.fill_null(batch.column("_model"), -1).to_numpy(zero_copy_only=False)
+            rows, cols, values = _csr(batch)
+            margin = np.zeros(batch.num_rows)
+            for key in np.unique(of[of >= 0]).tolist():
+                features, weights, intercept = models[key]
+                cells = of[rows] == key
+                r, c, v = rows[cells], cols[cells], values[cells]
+                if len(features):
+                    at = np.minimum(np.searchsorted(features, c), len(features) - 1)
+                    v = np.where(features[at] == c, v * weights[at], 0.0)
+                    margin += np.bincount(r, weights=v, minlength=batch.num_rows)
+                margin[of == key] += intercept
+            kept = [c for c in batch.schema.names if c not in ("_model", "indices", "vals")]
+            yield batch.select(kept).append_column("margin", pa.array(margin))
+
+    return run
+
+
+def _model_arrays(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+    """Per model its features, ascending, their weights, and the intercept."""
+    key, j, w = (table.column(c).to_numpy() for c in ("_model", "j", "w"))
+    order = np.lexsort((j, key))
+    key, j, w = key[order], j[order], w[order]
+    out = {}
+    for k in np.unique(key).tolist():
+        own = slice(np.searchsorted(key, k), np.searchsorted(key, k, side="right"))
+        features, weights = j[own], w[own]
+        out[k] = features[features >= 0], weights[features >= 0], float(weights[features == INTERCEPT].sum())
+    return out
+
+
+def margins(rows: DataFrame, coefficients: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows with ``margin = w·x + b`` instead of ``indices, vals``.
+
+    ``coefficients`` are ``by, j, w``, with the intercept at :data:`INTERCEPT`. Models
+    are sent in groups within the broadcast budget; each group is one pass over its rows.
+    """
+    spark = rows.sparkSession
+    sizes = coefficients.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).orderBy(*by).collect()
+    named, group, room = [], 0, MAX_BROADCAST_ELEMENTS
+    for number, row in enumerate(sizes):
+        if row["n"] > room and room < MAX_BROADCAST_ELEMENTS:
+            group, room = group + 1, MAX_BROADCAST_ELEMENTS
+        room -= row["n"]
+        named.append((*[row[c] for c in by], number, group))
+    keys = T.StructType([coefficients.schema[c] for c in by]).add("_model", T.LongType()).add("_group", T.IntegerType())
+    names = F.broadcast(spark.createDataFrame(named, keys))
+    known = rows.join(names, list(by), "left").withColumn("_group", F.coalesce("_group", F.lit(0)))
+    schema = T.StructType([f for f in rows.schema if f.name not in ("indices", "vals")]).add("margin", T.DoubleType())
+    parts = []
+    for number in range(group + 1):
+        table = coefficients.join(names, list(by)).where(F.col("_group") == number).select("_model", "j", "w").toArrow()
+        shared = spark.sparkContext.broadcast(_model_arrays(table))
+        own = known.where(F.col("_group") == number).drop("_group")
+        parts.append(own.select(*[f.name for f in schema if f.name != "margin"], "_model", "indices", "vals").mapInArrow(margin_parts(shared), schema))
+    return reduce(DataFrame.union, parts)
+
+
 SSE_SCHEMA = T.StructType(
     [T.StructField("key", T.LongType()), T.StructField("k", T.LongType()), T.StructField("sse", T.DoubleType())]
 )

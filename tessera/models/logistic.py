@@ -14,12 +14,15 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.models.kernels import logistic_pass
+from tessera.models.kernels import INTERCEPT, logistic_pass, margins
 from tessera.models.spectral import top_eigenvalues
-from tessera.session import spread
+from tessera.session import checkpoint_root, spread
+
+RANGES = 256  # of distinct scores, each ranked by one task
+
 
 def fit(rows: DataFrame, widths: dict[int, int], reg: float = 0.1, gap: float = 1e-4) -> dict[int, tuple[np.ndarray, list[float]]]:
     """Fit one problem per ``key`` of ``rows`` (``key, label, indices, vals``).
@@ -63,53 +66,59 @@ def fit(rows: DataFrame, widths: dict[int, int], reg: float = 0.1, gap: float =
 
 def objective_parts(rows: DataFrame, weights: DataFrame, intercept: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: summed log-loss and row count for weights ``(by, j, w)`` and bias ``(by, w)``."""
-    margins = scores(rows, weights, by, intercept, margin_only=True)
-    sign = 2 * F.col("label") - 1
-    z = -sign * F.col("margin")
-    # log(1 + exp(z)) without overflow
-    loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    return margins.groupBy(*by).agg(F.sum(loss).alias("loss_sum"), F.count(F.lit(1)).alias("n"))
+    scored = scores(rows, weights, by, intercept, margin_only=True)
+    loss = log_loss(F.col("margin"), F.col("label"))
+    return scored.groupBy(*by).agg(F.sum(loss).alias("loss_sum"), F.count(F.lit(1)).alias("n"))
 
 
 def scores(
-    rows: DataFrame, weights: DataFrame, by: Sequence[str], intercept: DataFrame | None = None, margin_only: bool = False
+    rows: DataFrame, weights: DataFrame, by: Sequence[str], intercept: DataFrame | None = None, margin_only: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``σ(w·x + b)`` for rows ``(by, i, label, indices, vals)`` and weights ``(by, j, w)``.
 
-    Cells join the weights on the feature index and are summed per row; rows
-    without matching cells keep margin ``b``. ``label`` becomes 1.0 when > 0.
+    The weights travel to the rows, which are neither taken apart nor shuffled.
+    Features without a weight count 0, and so does a missing ``b``. ``label``
+    becomes 1.0 when > 0. Columns named in ``keep`` are passed on.
     """
-    cells = rows.select(*by, "i", F.inline(F.arrays_zip(F.col("indices").alias("j"), F.col("vals").alias("v"))))
-    cells = cells.select(*by, "i", F.col("j").cast("bigint").alias("j"), "v")
-    dots = cells.join(weights.select(*by, "j", "w"), [*by, "j"]).groupBy(*by, "i").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    base = rows.select(*by, "i", (F.col("label") > 0).cast("double").alias("label"))
-    out = base.join(dots, [*by, "i"], "left")
+    coefficients = weights.select(*by, F.col("j").cast("bigint").alias("j"), "w")
     if intercept is not None:
-        out = out.join(intercept.select(*by, F.col("w").alias("b")), list(by), "left")
-    else:
-        out = out.withColumn("b", F.lit(0.0))
-    margin = F.coalesce(F.col("dot"), F.lit(0.0)) + F.coalesce(F.col("b"), F.lit(0.0))
-    out = out.withColumn("margin", margin)
+        coefficients = coefficients.unionByName(intercept.select(*by, F.lit(INTERCEPT).cast("bigint").alias("j"), "w"))
+    out = margins(rows.select(*by, "i", (F.col("label") > 0).cast("double").alias("label"), *keep, "indices", "vals"), coefficients, by)
     if margin_only:
-        return out.select(*by, "i", "label", "margin")
-    return out.select(*by, "i", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("score"), "label")
+        return out
+    return out.select(*by, "i", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("score"), "label", *keep)
+
+
+def _range_of(score: Column, edges: Column) -> Column:
+    """Number of edges at or below a score, by binary search in an ascending array."""
+    steps = F.array(*[F.lit(RANGES >> k) for k in range(1, RANGES.bit_length())])
 
+    def step(at: Column, width: Column) -> Column:
+        return F.when(F.coalesce(F.get(edges, at + width - 1) <= score, F.lit(False)), at + width).otherwise(at)
 
-def roc_auc(scored: DataFrame, by: Sequence[str], buckets: int = 1 << 20) -> DataFrame:
+    return F.aggregate(steps, F.lit(0), step)
+
+
+def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact ROC area per group with ties counting one half; no binning.
 
     Scores are first collapsed to distinct values with positive and negative
-    counts. The negatives below each score come from prefix sums: a small table
-    of per-range counts over ``buckets`` score ranges, summed in order, plus a
-    window inside each range only.
+    counts. Quantiles cut them into ranges of about equal size, wherever the scores
+    of a group lie. The negatives below each score come from prefix sums: a small
+    table of counts per range, summed in order, plus a window inside each range only.
     """
+    spark = scored.sparkSession
+    checkpoint_root(spark)
     pos = (F.col("label") > 0).cast("bigint")
-    distinct = scored.groupBy(*by, "score").agg(
-        F.sum(pos).alias("p"), F.sum(1 - pos).alias("q")
-    ).withColumn("_b", F.floor(F.col("score") * F.lit(buckets)).cast("bigint"))
-    per_bucket = distinct.groupBy(*by, "_b").agg(F.sum("q").alias("_qb"))
+    distinct = scored.groupBy(*by, "score").agg(F.sum(pos).alias("p"), F.sum(1 - pos).alias("q")).checkpoint()
+    quantiles = [k / RANGES for k in range(1, RANGES)]
+    edges = distinct.groupBy(*by).agg(F.percentile_approx("score", quantiles, 10 * RANGES).alias("_edges"))
+    edges = F.broadcast(spark.createDataFrame(edges.collect(), edges.schema))  # fixed, so that both uses see the same ranges
+    distinct = distinct.join(edges, list(by)).withColumn("_b", _range_of(F.col("score"), F.col("_edges"))).drop("_edges")
+    per_range = distinct.groupBy(*by, "_b").agg(F.sum("q").alias("_qb"))
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*by, "_b", F.coalesce(F.sum("_qb").over(before), F.lit(0)).alias("_off"))
+    offsets = per_range.select(*by, "_b", F.coalesce(F.sum("_qb").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*by, "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     below = distinct.withColumn("_in", F.coalesce(F.sum("q").over(inside), F.lit(0))).join(offsets, [*by, "_b"])
     wins = F.col("p") * (F.col("_off") + F.col("_in") + 0.5 * F.col("q"))
@@ -122,5 +131,11 @@ def roc_auc(scored: DataFrame, by: Sequence[str], buckets: int = 1 << 20) -> Dat
     )
 
 
+def log_loss(margin: Column, label: Column) -> Column:
+    """``log(1 + exp(−m))`` for positive labels and ``log(1 + exp(m))`` for others, finite for any finite margin."""
+    against = F.when(label > 0, -margin).otherwise(margin)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
 def penalised_objective(loss_sum: float, n: int, w: np.ndarray, reg: float) -> float:
     return loss_sum / n + 0.5 * reg * float(np.dot(w, w))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models import logistic
+from tessera.models import drift, logistic
 from tessera.operators import sampling
 from tessera.plans.datasets import LIBSVM_CTES
 from tessera.plans.datasets import rows as good_rows
@@ -97,6 +97,20 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.roc_auc(logreg_score(spark, data_dir), ["model_id"])
 
 
+def model_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loss and ROC area of every stored model on data from before and after its training.
+
+    Models whose shape does not fit their dataset are left out; they are listed with
+    the reason in the table ``refused`` under ``out_dir``.
+    """
+    ing = ingested(spark, data_dir)
+    coefs = read_table(spark, data_dir, "model_coefs").distinct()
+    checked = drift.checked_models(coefs, ing.widths()).checkpoint()
+    refused = checked.where(F.col("reason").isNotNull())
+    refused.write.mode("errorifexists").parquet(f"{out_dir or output_dir(spark, 'model-drift')}/refused")
+    return drift.drift_report(ing.good_rows(), checked.where(F.col("reason").isNull()).drop("reason"), coefs)
+
+
 def logreg_train_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split 60/40, train, score the test rows, report test ROC area and the objective.
 
@@ -163,3 +177,34 @@ JOIN labels l ON l.dataset = m.dataset
 LEFT JOIN dots d ON d.model_id = m.model_id AND d.i = l.i
 LEFT JOIN coefs b ON b.model_id = m.model_id AND b.is_intercept
 """
+MODEL_DRIFT_REPORT_SQL = LIBSVM_CTES + """,
+coefs AS (SELECT DISTINCT * FROM model_coefs),
+widths AS (SELECT k.dataset, coalesce(k.n_features, max(c.j) + 1, 0) AS d FROM datasets k LEFT JOIN cells c USING (dataset) GROUP BY k.dataset, k.n_features),
+fit AS (
+  SELECT c.model_id, min(c.dataset) AS dataset, min(c.trained_at) AS trained_at
+  FROM coefs c LEFT JOIN widths w USING (dataset) GROUP BY 1
+  HAVING count(DISTINCT c.dataset) = 1 AND count(DISTINCT c.trained_at) = 1 AND count(*) FILTER (WHERE c.is_intercept) = 1
+     AND bool_and(coalesce(CASE WHEN c.is_intercept THEN c.j = w.d ELSE c.j BETWEEN 0 AND w.d - 1 END, false))
+),
+dots AS (
+  SELECT c.model_id, x.i, sum(c.w * x.v) AS dot FROM fit f JOIN coefs c USING (model_id)
+  JOIN cells x ON x.dataset = f.dataset AND x.j = c.j WHERE NOT c.is_intercept GROUP BY 1, 2
+),
+m AS (
+  SELECT f.model_id, f.dataset, g.file_mtime > f.trained_at AS after_training, CAST(g.toks[1] AS DOUBLE) > 0 AS pos,
+         coalesce(d.dot, 0) + b.w AS m
+  FROM fit f JOIN good g ON g.dataset = f.dataset JOIN coefs b ON b.model_id = f.model_id AND b.is_intercept
+  LEFT JOIN dots d ON d.model_id = f.model_id AND d.i = g.i
+),
+s AS (SELECT *, 1 / (1 + exp(-m)) AS score FROM m),
+r AS (
+  SELECT *, rank() OVER (PARTITION BY model_id, after_training ORDER BY score) + (count(*) OVER (PARTITION BY model_id, after_training, score) - 1) / 2 AS mid
+  FROM s
+)
+SELECT model_id, dataset, after_training, count(*) AS n, count(*) FILTER (WHERE pos) AS n_pos,
+       avg(greatest(CASE WHEN pos THEN -m ELSE m END, 0) + ln(1 + exp(-abs(m)))) AS log_loss,
+       CASE WHEN count(*) FILTER (WHERE pos) > 0 AND count(*) FILTER (WHERE NOT pos) > 0 THEN
+         (sum(mid) FILTER (WHERE pos) - count(*) FILTER (WHERE pos) * (count(*) FILTER (WHERE pos) + 1) / 2)
+         / (count(*) FILTER (WHERE pos) * count(*) FILTER (WHERE NOT pos)) END AS auc
+FROM r GROUP BY 1, 2, 3
+"""
