@@ -25,7 +25,8 @@ from tessera.session import collect_pandas
 MAX_BROADCAST_ELEMENTS = 1 << 27
 
 
-def _csr(batch: pa.RecordBatch):
+def row_cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and value of every cell of a batch of packed rows."""
     idx = batch.column("indices")
     vals = batch.column("vals")
     lengths = pc.fill_null(pc.list_value_length(idx), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -51,7 +52,7 @@ def gradient_parts(broadcast_vectors, subtract_label: bool):
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-            rows, cols, values = _csr(batch)
+            rows, cols, values = row_cells(batch)
             out_k, out_j, out_g = [], [], []
             for key in np.unique(keys):
                 z = vectors[int(key)]
@@ -85,7 +86,7 @@ def logistic_parts(broadcast_vectors):
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             positive = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64) > 0
-            rows, cols, values = _csr(batch)
+            rows, cols, values = row_cells(batch)
             for key in np.unique(keys):
                 z, own = vectors[int(key)], keys == key
                 keep = own[rows]
@@ -162,7 +163,7 @@ def margin_parts(broadcast_models):
         models = broadcast_models.value
         for batch in batches:
             of = pc.fill_null(batch.column("_model"), -1).to_numpy(zero_copy_only=False)
-            rows, cols, values = _csr(batch)
+            rows, cols, values = row_cells(batch)
             margin = np.zeros(batch.num_rows)
             for key in np.unique(of[of >= 0]).tolist():
                 features, weights, intercept = models[key]
@@ -232,7 +233,7 @@ def sse_parts(broadcast_iterates):
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-            rows, cols, values = _csr(batch)
+            rows, cols, values = row_cells(batch)
             out_key, out_k, out_s = [], [], []
             for key in np.unique(keys):
                 first, W = iterates[int(key)]
