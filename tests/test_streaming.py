@@ -109,3 +109,68 @@ def test_batch_stopped_between_its_writes(spark, tmp_path, monkeypatch):
     assert [(r.path, r.byte_offset) for r in libsvm_stream.current_bad_lines(state).collect()] == [("/a", 10)]
     gram = {(r.i, r.j): r.v for r in libsvm_stream.current_gram(state).collect()}
     assert gram == {(0, 0): 4.0, (0, 2): 8.0, (2, 0): 8.0, (2, 2): 41.0}
+
+
+LINES = "dataset string, path string, file_mtime timestamp_ntz, byte_offset long, line string"
+
+
+def _lines(rng, dataset, path, day, n):
+    """A file version with ``n`` examples of a noisy linear relation."""
+    out = []
+    for k in range(n):
+        x = rng.normal(size=8).round(3)
+        y = 3 * x[0] - 2 * x[3] + rng.normal()
+        out.append((dataset, path, pd.Timestamp(2026, 10, day).to_pydatetime(), 100 * k, f"{y:.3f} " + " ".join(f"{j + 1}:{v}" for j, v in enumerate(x))))
+    return out
+
+
+def test_a_batch_computes_its_own_files_only(spark, tmp_path):
+    cat = spark.createDataFrame([("d", 1, 9)], "dataset string, index_base int, n_features int")
+    rng = np.random.default_rng(0)
+    state = libsvm_stream.LibsvmStreamState(spark, str(tmp_path / "state"), cat, buckets=1)
+    state.apply(spark.createDataFrame([r for k in range(4) for r in _lines(rng, "d", f"/{k}", 2, 3)], LINES), 0)
+    newer, older = _lines(rng, "d", "/1", 3, 2), _lines(rng, "d", "/2", 1, 5)
+    state.apply(spark.createDataFrame(newer + older, LINES), 1)
+    for table in ("lines", "grams"):
+        later = spark.read.parquet(f"{state.root}/{table}").where("batch = 1")
+        assert {r.path for r in later.select("path").distinct().collect()} == {"/1", "/2"}
+    assert {r.path: r["count"] for r in state.lines().groupBy("path").count().collect()} == {"/0": 3, "/1": 2, "/2": 3, "/3": 3}
+
+
+def test_lasso_refits_follow_the_files(spark, tmp_path, monkeypatch):
+    from tessera.models import working_set
+    from tessera.streaming import lasso_stream
+    from tests.test_working_set import minimum
+
+    cat = spark.createDataFrame([("a", 1, None), ("b", 1, 20), ("c", 1, 3)], "dataset string, index_base int, n_features int")
+    runs = spark.createDataFrame(
+        [(1, "a", 0.05), (2, "a", 0.5), (3, "b", 0.1), (4, "c", 0.1), (5, "a", float("nan")), (6, "gone", 0.1)], "run_id long, dataset string, lam double"
+    )
+    rng = np.random.default_rng(1)
+    first = _lines(rng, "a", "/a1", 2, 40) + _lines(rng, "a", "/a2", 2, 30) + _lines(rng, "b", "/b1", 2, 30)
+    second = _lines(rng, "a", "/a1", 5, 35) + _lines(rng, "b", "/b1", 1, 50)
+    src, root = tmp_path / "src", str(tmp_path / "state")
+    src.mkdir()
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, LINES).coalesce(1).toPandas().to_parquet(src / name, coerce_timestamps="us")
+
+    def check(current):
+        got = lasso_stream.run_refits(spark, str(src), cat, runs, root).toPandas()
+        assert set(got.run_id) == {1, 2, 3, 4} and (got[got.run_id == 3].j.size, got[got.run_id == 4].w.abs().sum()) == (20, 0)
+        for run, dataset, lam in ((1, "a", 0.05), (2, "a", 0.5), (3, "b", 0.1)):
+            rows = [r[4].split(" ") for r in current if r[0] == dataset]
+            y, x = np.array([float(r[0]) for r in rows]), np.array([[float(t.split(":")[1]) for t in r[1:]] for r in rows])
+            own = got[got.run_id == run].sort_values("j")
+            value = ((x @ own.w.to_numpy()[:8] - y) ** 2).sum() / (2 * len(y)) + lam * own.w.abs().sum()
+            assert abs(value - own.objective.iloc[0]) < 1e-9 and value <= 1.001 * minimum(x, y, lam, 200)
+
+    deliver("1.parquet", first)
+    check(first)
+    deliver("2.parquet", second)
+    with monkeypatch.context() as patch:  # a stop after the lines were stored, before the weights were
+        patch.setattr(working_set, "fit", None)
+        with pytest.raises(Exception):
+            lasso_stream.run_refits(spark, str(src), cat, runs, root)
+    check([r for r in first if r[1] != "/a1"] + second[:35])
+    check([r for r in first if r[1] != "/a1"] + second[:35])
