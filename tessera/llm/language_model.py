@@ -13,6 +13,7 @@ looked up by a join with the full counts, so every count is exact.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,6 @@ END = GROUPS
 NAMED = recurrent.CLASSES * recurrent.WORDS - recurrent.WORDS
 FREQUENT = 1 << 19  # words whose counts every executor holds
 ROUNDS = 2
-TOKENS = 1 << 20  # tokens scored at once
 
 
 def held_out(doc_id: Column) -> Column:
@@ -95,22 +95,11 @@ def _with_ends(values: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.nda
 
 def _encoded(column: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of texts: first text, words, their model ids and counts with ends, tokens before each text."""
-    held: list = []
-
-    def joined() -> tuple:
-        before = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(h[4]) for h in held]))])
-        return (held[0][0], *(np.concatenate([h[k] for h in held]) for k in (1, 2, 3)), before)
-
     for first, texts in slices(column, 1 << 21):
         words, counts = word_hashes(texts)
         ids, known = lexicon.look_up(words, _groups(texts))
         all_ids, before = _with_ends(ids, counts, END)
-        held.append((first, _with_ends(words, counts, 0)[0], all_ids, _with_ends(known, counts, lexicon.ends)[0], before))
-        if sum(len(h[1]) for h in held) >= TOKENS:
-            yield joined()
-            held = []
-    if held:
-        yield joined()
+        yield first, _with_ends(words, counts, 0)[0], all_ids, _with_ends(known, counts, lexicon.ends)[0], before
 
 
 def _average(table: pa.Table) -> pa.Table:
@@ -131,11 +120,13 @@ def fit(training: DataFrame, lexicon: Lexicon) -> recurrent.Model:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own, seen = {k: v.copy() for k, v in shared.value.items()}, 0
+            trainer = recurrent.Trainer(own, END)
             for batch in batches:
                 for _, _, ids, _, before in _encoded(batch.column("text"), shared_lexicon.value):
-                    recurrent.train(own, ids, before, END)
+                    trainer.add(ids, before)
                     seen += len(ids)
             if seen:
+                trainer.finish()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([TaskContext.get().partitionId()]), pa.array([float(seen)]), pa.array([recurrent.pack(own)], pa.binary())],
                     names=["task", "weight", "model"],
@@ -174,26 +165,39 @@ def score_documents(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, model = shared.value
         all_tokens = np.log10(lexicon.tokens + lexicon.kinds + 1)
+        scorer = recurrent.Scorer(model, END)
+        waiting: deque[list[pa.Array]] = deque()  # all columns but the score of texts that are not through
+
+        def through() -> Iterator[pa.RecordBatch]:
+            while waiting and len(waiting[0][0]) <= scorer.through():
+                *columns, within, rare = waiting.popleft()
+                scores = pa.array(scorer.hand_out(len(within)) / np.log(10) + within)
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, scores, rare], names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"]
+                )
+
         for batch in batches:
             for first, words, ids, known, before in _encoded(batch.column("text"), lexicon):
-                n, starts = len(before) - 1, before[:-1]
+                starts = before[:-1]
                 counted = np.log10(np.maximum(known, 0) + 1)
-                logs = recurrent.log_likelihoods(model, ids, before, END) / np.log(10)
-                rare = ids < GROUPS
-                logs[rare] += counted[rare] - np.log10(lexicon.room[ids[rare]])
+                within = np.where(ids < GROUPS, counted - np.log10(lexicon.room[np.minimum(ids, GROUPS - 1)]), 0.0)
                 open_words = known < 0
                 tail = np.concatenate([[0], np.cumsum(open_words)])[before].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
+                waiting.append(
                     [
-                        batch.column("doc_id").slice(first, n),
+                        batch.column("doc_id").slice(first, len(starts)),
                         pa.array(np.diff(before)),
                         pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)),
                         pa.array(np.add.reduceat(counted - all_tokens, starts)),
-                        pa.array(np.add.reduceat(logs, starts)),
+                        np.add.reduceat(within, starts),
                         pa.ListArray.from_arrays(tail, words[open_words].view(np.int64)),
-                    ],
-                    names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ]
                 )
+                scorer.add(ids, before)
+                yield from through()
+        if waiting:
+            scorer.finish()
+            yield from through()
 
     scored = stored(
         rows.mapInArrow(run, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
