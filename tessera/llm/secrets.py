@@ -23,6 +23,7 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+FIRST, LAST = ord("+"), ord("z")  # of these characters
 # Least entropy in bits per character of a window that only a random string reaches,
 # by the characters of the whole string. Random windows of 20 lie near 3.4 for
 # hexadecimal digits and near 4.0 for letters with digits; words stay below 3.6.
@@ -35,10 +36,11 @@ ALLOWED = (
 _SPAN = "struct<start:int,rank:int,stop:int>"
 
 
-def _spans(text: Column, pattern: str, rank: int, least: int = 0, group: int = 0) -> Column:
+def _spans(text: Column, pattern: str, rank: int, least: int = 0, group: int = 0, keep: Column | None = None) -> Column:
     """Where a pattern matches, leftmost first: the lengths of matches and of the texts between add up.
 
-    ``least`` drops matches whose ``group`` is shorter, after they have taken their place.
+    ``least`` drops matches whose ``group`` is shorter, after they have taken their
+    place, and so does ``keep``, an array with a verdict on each match.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     tested = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
@@ -46,6 +48,7 @@ def _spans(text: Column, pattern: str, rank: int, least: int = 0, group: int = 0
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
         F.transform(hits, F.length).alias("size"),
         F.transform(tested, F.length).alias("tested"),
+        (F.transform(hits, lambda x: F.lit(True)) if keep is None else keep).alias("keep"),
     )
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
 
@@ -53,7 +56,7 @@ def _spans(text: Column, pattern: str, rank: int, least: int = 0, group: int = 0
         begin = acc["at"] + part["gap"]
         stop = begin + F.coalesce(part["size"], F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"))
-        good = F.coalesce(part["tested"] >= least, F.lit(False)) & (part["size"].isNotNull())
+        good = F.coalesce((part["tested"] >= least) & part["keep"], F.lit(False))
         return F.struct(
             stop.alias("at"), F.when(good, F.concat(acc["found"], F.array(span))).otherwise(acc["found"]).alias("found")
         )
@@ -69,29 +72,30 @@ def _weight(count: Column) -> Column:
 def peak_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest entropy, in bits per character, of any window of a string of at least that length.
 
-    The sum of ``c * log2(c)`` over the window's character counts is kept up to
-    date: each step takes one character out and puts one in.
+    The string holds characters of :data:`CANDIDATE` only. The window's characters, how
+    often each occurs and the sum of ``c * log2(c)`` over these counts go along; each
+    step takes one character out and puts one in.
     """
-    chars = F.split(string, "")
-    state = F.struct(F.lit(0.0).alias("sum"), F.lit(float(window * 99)).alias("least"))
-
-    def counted(first: Column, size: Column, char: Column) -> Column:
-        return F.size(F.filter(F.slice(chars, first, size), lambda x: x == char)).cast("double")
-
-    def step(acc: Column, i: Column) -> Column:
-        new, old = F.get(chars, i - 1), F.get(chars, i - 1 - window)
-        full = i > window
-        inside = F.least(i - 1, F.lit(window - 1))
-        gained = counted(F.greatest(i - window + 1, F.lit(1)), inside, new)
-        lost = F.when(full, counted(i - window, F.lit(window), old)).otherwise(F.lit(0.0))
+    state = F.struct(
+        F.array().cast("array<int>").alias("window"), F.array_repeat(F.lit(0), LAST - FIRST + 1).alias("counts"),
+        F.lit(0.0).alias("sum"), F.lit(float(window * 99)).alias("least"),
+    )
+
+    def step(acc: Column, char: Column) -> Column:
+        new, full = F.ascii(char) - FIRST, F.size(acc["window"]) == window
+        old = F.when(full, F.get(acc["window"], F.lit(0))).otherwise(-1)
+        lost = F.when(full, F.get(acc["counts"], old)).otherwise(0)
+        gained = F.get(acc["counts"], new) - (new == old).cast("int")
         total = acc["sum"] - _weight(lost) + _weight(lost - 1) + _weight(gained + 1) - _weight(gained)
+        begin = F.when(full, 2).otherwise(1)
+        filled = F.size(acc["window"]) >= window - 1
         return F.struct(
-            total.alias("sum"), F.when(i >= window, F.least(acc["least"], total)).otherwise(acc["least"]).alias("least")
+            F.concat(F.slice(acc["window"], begin, window), F.array(new)).alias("window"),
+            F.transform(acc["counts"], lambda n, i: n + (i == new).cast("int") - (i == old).cast("int")).alias("counts"),
+            total.alias("sum"), F.when(filled, F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"),
         )
 
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(string)), state, step, lambda acc: F.lit(math.log2(window)) - acc["least"] / window
-    )
+    return F.aggregate(F.split(string, ""), state, step, lambda acc: F.lit(math.log2(window)) - acc["least"] / window)
 
 
 def _random_looking(string: Column, allowed: str) -> Column:
@@ -114,15 +118,13 @@ def find_secrets(documents: DataFrame, text: str = "text", allowed: str = ALLOWE
         F.concat(_spans(whole, ASSIGN, 0, 12, 2), _spans(whole, ACCESS, 1), _spans(whole, HEX, 2))
     )
     with_base = documents.withColumn("secret_base", base)
+    strings = F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0))
+    found = _spans(whole, CANDIDATE, 3, keep=F.transform(strings, lambda x: _random_looking(x, allowed)))
 
-    def extra(span: Column) -> Column:
-        string = F.substring(whole, span["start"] + 1, span["stop"] - span["start"])
-        clear = ~F.exists(F.col("secret_base"), lambda b: (b["start"] < span["stop"]) & (span["start"] < b["stop"]))
-        return clear & _random_looking(string, allowed)
+    def clear(span: Column) -> Column:
+        return ~F.exists(F.col("secret_base"), lambda b: (b["start"] < span["stop"]) & (span["start"] < b["stop"]))
 
-    return with_base.withColumn(
-        "secret_spans", F.array_sort(F.concat("secret_base", F.filter(_spans(whole, CANDIDATE, 3), extra)))
-    )
+    return with_base.withColumn("secret_spans", F.array_sort(F.concat("secret_base", F.filter(found, clear))))
 
 
 def written(spans: Column) -> Column:
