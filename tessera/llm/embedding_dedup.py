@@ -1,12 +1,14 @@
-"""Near-duplicate vectors by random projections.
-
-Each pass signs every vector with random hyperplanes; all vectors that share the
-leading bits are compared with each other, large buckets block by block. A pair at
-the limit shares them with a known probability, however dense the vectors around it
-lie, and the number of passes follows from that and the wanted recall. The number of
-bits is the cheapest one for the measured density: none for small tables, where one
-pass compares all pairs. Links of all passes are united into groups, and inside each
-group all vectors are compared, so every link is counted.
+"""Near-duplicate vectors by sorted projection passes.
+
+Each pass hashes every vector by the signs of its projections on random directions and
+orders the vectors by these bits. Vectors with the same leading bits lie side by side,
+so each one is compared with a bounded window of neighbours. A range of equal leading
+bits that is longer than a window, as dense topics make them, is compared block by
+block. So a pair at the limit is missed only by passes in which its leading bits differ,
+and the number of passes follows from that and the wanted recall. How many bits lead
+is at least what even ranges of one window need; denser tables use more, at the least
+cost. Links of all passes are united into groups, and inside each group all vectors are
+compared, so every link is counted.
 
 Equal vectors are first reduced to one, with their number.
 """
@@ -29,7 +31,8 @@ COSINE = 0.95
 MISSED = 1e-3  # share of pairs at exactly the limit that all passes together may miss
 BITS = 63
 BLOCK = 512
-BUCKET = 2048  # vectors of a bucket compared at once
+WINDOW = 256  # neighbours that a vector is compared with
+BUCKET = 2048  # vectors of a longer range compared at once
 DEEPEST = 40
 MOVED = 1000  # what sending a vector through one pass costs, in comparisons
 TASK = 20_000_000  # comparisons of a task
@@ -69,8 +72,42 @@ def _forest(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return root[found], found
 
 
-def _compare(cosine: float):
-    """Links inside each bucket, or between two blocks of it; an unfinished one waits for the next batch."""
+def _compare_windows(cosine: float):
+    """Links of sorted vectors with at least the ``WINDOW`` ones that follow in the same pass."""
+
+    def links(node: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near = np.zeros((len(node), len(node)), bool)
+        near[:WINDOW] = vectors[:WINDOW] @ vectors.T >= cosine
+        near |= near.T
+        np.fill_diagonal(near, False)
+        i, j = _forest(near)
+        return node[i], node[j]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple | None = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                rows = batch.column("number").to_numpy(), batch.column("node").to_numpy(), _matrix(batch.column("vector"))
+                held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
+            if held is None:
+                continue
+            number, node, vectors = held
+            found, first = [], 0
+            while first < len(node):
+                end = int(np.searchsorted(number, number[first], side="right"))
+                if batch is not None and end == len(node) and end - first < 2 * WINDOW:
+                    break  # the rest of this window comes with the next batch
+                found.append(links(node[first : min(end, first + 2 * WINDOW)], vectors[first : min(end, first + 2 * WINDOW)]))
+                first = first + WINDOW if end - first > WINDOW else end
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["a", "b"])
+            held = tuple(x[first:] for x in held)
+
+    return run
+
+
+def _compare_blocks(cosine: float):
+    """Links inside each long range, or between two blocks of it; an unfinished one waits for the next batch."""
 
     def links(node: np.ndarray, own: np.ndarray, low: int, high: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if low == high:
@@ -195,45 +232,50 @@ def _by_length(classes: DataFrame) -> list[DataFrame]:
     return [classes.where(F.size("vector") == n) for n in sorted(lengths)]
 
 
-def _signed(classes: DataFrame, passes: int, depth: int, whole: bool) -> DataFrame:
-    """``number, bucket, node`` of every vector in every pass, with the vector if ``whole``."""
+def _signed(classes: DataFrame, passes: int, whole: bool) -> DataFrame:
+    """``number, key, node`` of every vector in every pass, with the vector if ``whole``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch.column("vector"))
             for number in range(passes):
-                columns = [pa.array(np.full(len(vectors), number)), pa.array(_sign(vectors, number) >> (BITS - depth)), batch.column("node")]
-                names = ["number", "bucket", "node"]
+                columns = [pa.array(np.full(len(vectors), number)), pa.array(_sign(vectors, number)), batch.column("node")]
+                names = ["number", "key", "node"]
                 if whole:
                     columns, names = [*columns, batch.column("vector")], [*names, "vector"]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kind = classes.schema["vector"].dataType.simpleString()
-    return classes.select("node", "vector").mapInArrow(run, "number long, bucket long, node long" + f", vector {kind}" * whole)
+    return classes.select("node", "vector").mapInArrow(run, "number long, key long, node long" + f", vector {kind}" * whole)
 
 
 def _links(classes: DataFrame, cosine: float) -> DataFrame:
     """Links over vectors of one length that connect all near ones."""
     rows = classes.count()
+    least = math.ceil(math.log2(max(1, rows / WINDOW)))
     shared = (
-        _signed(classes, 1, BITS, False).select("bucket", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST))).alias("depth"))
-        .groupBy("depth", F.expr(f"shiftright(bucket, {BITS} - depth)")).agg(F.count("*").cast("double").alias("n"))
-        .groupBy("depth").agg(F.sum(F.col("n") * F.col("n") / 2).alias("pairs"))
+        _signed(classes, 1, False).select("key", F.explode(F.sequence(F.lit(least), F.lit(max(least, DEEPEST)))).alias("depth"))
+        .groupBy("depth", F.expr(f"shiftright(key, {BITS} - depth)")).agg(F.count("*").cast("double").alias("n"))
+        .groupBy("depth").agg(F.sum(F.col("n") * F.greatest(F.col("n") / 2, F.lit(WINDOW))).alias("pairs"))
     )
     costs = {r["depth"]: passes_for(r["depth"], cosine) * (MOVED * rows + r["pairs"]) for r in shared.collect()}
     depth = min(costs, key=lambda d: (costs[d], d))
-    passes = passes_for(depth, cosine)
+    passes, tasks = passes_for(depth, cosine), math.ceil(costs[depth] / TASK)
+    bucket = F.shiftright("key", BITS - depth).alias("bucket")
     sizes = (
-        _signed(classes, passes, depth, False).groupBy("number", "bucket").agg(F.count("*").alias("size"))
-        .where(F.col("size") > BUCKET).select("number", "bucket", F.ceil(F.col("size") / BUCKET).cast("long").alias("blocks"))
+        _signed(classes, passes, False).groupBy("number", bucket).agg(F.count("*").alias("size"))
+        .where(F.col("size") > WINDOW).select("number", "bucket", F.ceil(F.col("size") / BUCKET).cast("long").alias("blocks"))
+    )
+    signed = _signed(classes, passes, True).select("*", bucket).join(sizes, ["number", "bucket"], "left")
+    neighbours = (
+        signed.where("blocks is null").select("number", "bucket", "key", "node", "vector")
+        .repartition(tasks, "number", "bucket").sortWithinPartitions("number", "key").mapInArrow(_compare_windows(cosine), "a long, b long")
     )
     where = ["number", "bucket", "low", "high"]
     dealt = (
-        _signed(classes, passes, depth, True).join(sizes, ["number", "bucket"], "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        signed.where("blocks is not null").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("number", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "vector")
-        .repartition(math.ceil(costs[depth] / TASK), *where).sortWithinPartitions(*where)
+        .repartition(tasks, *where).sortWithinPartitions(*where)
     )
-    return dealt.mapInArrow(_compare(cosine), "a long, b long").distinct()
+    return neighbours.union(dealt.mapInArrow(_compare_blocks(cosine), "a long, b long")).distinct()

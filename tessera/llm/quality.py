@@ -1,9 +1,9 @@
 """Document quality from supervised subword embeddings.
 
 A document is the average of learned vectors of its words, word pairs (a word
-repeated at once is one feature, whatever the word) and character 3- and 5-grams,
-all hashed into one table; a softmax over that average
-gives the probability of good quality. The table is trained by stochastic
+repeated at once is one feature, whatever the word, since repetition tells more than
+the word) and character 3- and 5-grams, all hashed into one table; a softmax over
+that average gives the probability of good quality. The table is trained by stochastic
 gradient descent in numpy on a bounded sample of labelled documents. As the
 softmax is linear in the average, scoring needs one number per hashed feature,
 so whole texts of any length are scored in one pass without a shuffle.
@@ -23,9 +23,8 @@ from tessera.llm.words import U64, mix, slices, text_bytes, word_hashes
 
 BUCKETS = 1 << 18
 WIDTH = 8
-SAMPLE = 8_000  # labelled documents that the training reads at most
-FEATURES = 512  # features drawn per training document and step; scoring uses all
-STEPS = 32_000  # documents that the training sees in all
+SAMPLE = 4_000  # labelled documents that the training reads at most
+STEPS = 12_000  # documents that the training sees in all
 RATE = 0.5
 ACCEPT = 0.7
 
@@ -53,25 +52,27 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _training_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A fixed number of evenly spread features per labelled text."""
+    """All features of each labelled text: its distinct buckets and their shares."""
     for batch in batches:
         for first, texts in slices(batch.column("text")):
             found, of = _features(texts)
-            order = np.argsort(of, kind="stable")
-            found, ends = found[order], np.searchsorted(of[order], np.arange(len(texts) + 1))
-            rows = []
-            for a, b in zip(ends[:-1], ends[1:], strict=True):
-                n = min(b - a, 4 * FEATURES)
-                rows.append(found[a + (np.arange(n) * (b - a)) // max(n, 1)].astype(np.int32).tobytes())
+            keys, counts = np.unique(of.astype(np.int64) * BUCKETS + found, return_counts=True)
+            ends = np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS).astype(np.int32)
+            shares = (counts / np.bincount(of, minlength=len(texts))[keys // BUCKETS]).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(first, len(texts)), pa.array(rows, pa.binary())], names=["label", "features"]
+                [
+                    batch.column("label").slice(first, len(texts)),
+                    pa.ListArray.from_arrays(ends, (keys % BUCKETS).astype(np.int32)), pa.ListArray.from_arrays(ends, shares),
+                ],
+                names=["label", "buckets", "shares"],
             )
 
 
-def train(labels: np.ndarray, features: list[np.ndarray], seed: int = 7) -> np.ndarray:
+def train(labels: np.ndarray, features: list[tuple[np.ndarray, np.ndarray]], seed: int = 7) -> np.ndarray:
     """Fit the vectors and return each bucket's part in the logit of label 1.
 
-    The last entry is the intercept. Without labels all parts are 0.
+    ``features`` are a document's distinct buckets and their shares of all its
+    features. The last entry of the result is the intercept. Without labels all parts are 0.
     """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
@@ -82,16 +83,15 @@ def train(labels: np.ndarray, features: list[np.ndarray], seed: int = 7) -> np.n
         for d in rng.permutation(len(labels))[: STEPS - done]:
             rate = np.float32(RATE * (1 - done / STEPS))
             done += 1
-            own = features[d]
-            if len(own) > FEATURES:
-                own = own[rng.integers(0, len(own), FEATURES)]
-            mean = vectors[own].mean(axis=0) if len(own) else np.zeros(WIDTH, np.float32)
+            buckets, shares = features[d]
+            own = vectors[buckets]
+            mean = shares @ own
             logits = output @ mean + bias
             error = np.exp(logits - logits.max())
             error /= error.sum()
             error[labels[d]] -= 1
-            if len(own):
-                np.subtract.at(vectors, own, rate * (error @ output) / np.float32(len(own)))
+            own -= np.multiply.outer(shares, rate * (error @ output))
+            vectors[buckets] = own
             output -= rate * np.outer(error, mean)
             bias -= rate * np.float32(0.1) * error
     return np.append(vectors @ (output[1] - output[0]), bias[1] - bias[0]).astype(np.float32)
@@ -114,16 +114,17 @@ def fit(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> np.n
     )
     rows = (
         documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
-        .mapInArrow(_training_batches, "label int, features binary").toArrow()
+        .mapInArrow(_training_batches, "label int, buckets array<int>, shares array<float>").toArrow()
     )
     if not rows.num_rows:
         return train(np.empty(0, int), [])
-    labels, column = rows.column("label").to_numpy().astype(int), rows.column("features").combine_chunks()
-    del rows  # its chunks are as large as the combined column
-    ends = np.frombuffer(column.buffers()[1], np.int32)[: len(column) + 1] // 4
-    flat = np.frombuffer(column.buffers()[2], np.int32)[: ends[-1]]
-    features = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]  # views, not copies
-    order = sorted(range(len(features)), key=lambda i: (len(features[i]), zlib.crc32(features[i])))
+    labels = rows.column("label").to_numpy().astype(int)
+    features = []
+    for buckets, shares in zip(rows.column("buckets").chunks, rows.column("shares").chunks, strict=True):
+        ends = buckets.offsets.to_numpy()
+        flat = buckets.values.to_numpy(), shares.values.to_numpy()  # views, not copies
+        features += [tuple(x[a:b] for x in flat) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    order = sorted(range(len(features)), key=lambda i: (len(features[i][0]), zlib.crc32(features[i][0])))
     return train(labels[order], [features[i] for i in order])
 
 
