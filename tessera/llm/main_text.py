@@ -6,15 +6,18 @@ text and low in menus. The ratios are smoothed with a Gaussian, and lines above
 a threshold mark the regions of content, which are returned in page order, short
 lines included. Article and main elements only say how far a region reaches: one
 whose text lies mostly in marked lines is kept whole. Blocks that are marked as
-something else (menus, adverts, notices, comments, forms) never take part.
+something else (menus, adverts, notices, comments, forms) never take part. Such a
+name counts for nothing on an element that encloses the article, as in ``has-sidebar``.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,16 @@ _MARKS = frozenset(
     " contentinfo complementary search".split()
 )
 _ARTICLE = frozenset(("article", "main"))
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    linked: int  # characters inside links
+    region: int  # the article it lies in, or 0
+    marks: tuple[int, ...]  # enclosing elements whose names say that they are something else
+    heading: str | None
 
 
 class _Lines(HTMLParser):
@@ -55,29 +68,46 @@ class _Lines(HTMLParser):
         self.regions = [0]
         self.depths: list[int] = []
         self.region_count = 0
-        self.lines: list[tuple[str, int, int, int]] = []
+        self.lines: list[_Line] = []
+        self.marks: list[tuple[int, int]] = []  # depth and number of open marked elements
+        self.mark_count = 0
+        self.enclosing: set[int] = set()  # marked elements with an article or a main headline in them
+        self.heading: str | None = None
         self.parts: list[str] = []
         self.tags = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.linked, self.regions[-1]))
-        self.parts, self.tags, self.linked = [], 0, 0
+            marks = tuple(number for _, number in self.marks)
+            self.lines.append(_Line(text, self.tags, self.linked, self.regions[-1], marks, self.heading))
+        self.parts, self.tags, self.linked, self.heading = [], 0, 0, None
 
     def _other(self, tag: str, attrs: list) -> bool:
+        """Whether an element holds no article text, whatever it is called."""
         if tag in _OTHER or tag == "header" and not self.depths:
             return True
-        if tag in ("html", "body"):
-            return False
-        for name, value in attrs:
-            if name in ("hidden",) or name == "aria-hidden" and value == "true":
-                return True
-            if value and name in ("class", "id", "role") and not _MARKS.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())):
-                return True
-            if value and name == "style" and "display:none" in value.replace(" ", "").lower():
-                return True
-        return False
+        return tag not in ("html", "body") and any(
+            name == "hidden" or name == "aria-hidden" and value == "true"
+            or name == "style" and "display:none" in (value or "").replace(" ", "").lower()
+            for name, value in attrs
+        )
+
+    def _marked(self, tag: str, attrs: list) -> bool:
+        return tag not in ("html", "body") and any(
+            value and name in ("class", "id", "role") and not _MARKS.isdisjoint(re.split(r"[^a-z0-9]+", value.lower()))
+            for name, value in attrs
+        )
+
+    def content(self) -> list[_Line]:
+        """The lines outside of marked elements; one that encloses the article and half of the text isn't one."""
+        sizes, total = Counter(), 0
+        for line in self.lines:
+            total += len(line.text)
+            for mark in line.marks:
+                sizes[mark] += len(line.text)
+        ignored = {mark for mark in self.enclosing if 2 * sizes[mark] >= total}
+        return [line for line in self.lines if ignored.issuperset(line.marks)]
 
     def _close(self, depth: int) -> None:
         """Close all elements from ``depth`` on."""
@@ -86,6 +116,8 @@ class _Lines(HTMLParser):
         while self.depths and self.depths[-1] > depth:
             self.depths.pop()
             self.regions.pop()
+        while self.marks and self.marks[-1][0] > depth:
+            self.marks.pop()
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -101,7 +133,15 @@ class _Lines(HTMLParser):
         if not self.hidden:
             if self._other(tag, attrs):
                 self.hidden = len(self.open)
-            elif tag in _ARTICLE:
+                return
+            if tag in _HEADINGS:
+                self.heading = tag
+            if self._marked(tag, attrs):
+                self.mark_count += 1
+                self.marks.append((len(self.open), self.mark_count))
+            elif tag in _ARTICLE or tag == "h1":
+                self.enclosing.update(number for _, number in self.marks)
+            if tag in _ARTICLE:
                 self.region_count += 1
                 self.regions.append(self.region_count)
                 self.depths.append(len(self.open))
@@ -141,18 +181,18 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.content()
     if not lines:
         return ""
-    size = np.array([len(text) for text, *_ in lines], float)
-    density = size / np.maximum(1, [tags for _, tags, *_ in lines])
-    region = np.array([r for *_, r in lines])
+    size = np.array([len(line.text) for line in lines], float)
+    density = size / np.maximum(1, [line.tags for line in lines])
+    region = np.array([line.region for line in lines])
     ratio = np.zeros(len(lines))
     for side in (region > 0, region == 0):  # an article's text does not lift the menu beside it
         if side.any():
             ratio[side] = smoothed(density[side])
     chosen = ratio >= min(THRESHOLD * ratio.std(), ratio.max())
-    linked = np.array([linked for _, _, linked, _ in lines]) > 0.5 * size
+    linked = np.array([line.linked for line in lines]) > 0.5 * size
     inside = np.zeros(len(lines), bool)
     edges = [0, *(np.flatnonzero(np.diff(region)) + 1).tolist(), len(lines)]
     for a, b in itertools.pairwise(edges):
@@ -160,8 +200,13 @@ def main_text(html: str | None) -> str:
         if region[a]:
             inside[a:b] = 2 * size[at].sum() > size[a:b].sum()
         elif len(at):
-            inside[at[0] : at[-1] + 1] = ~linked[at[0] : at[-1] + 1]
-    return "\n\n".join(line[0] for line, keep in zip(lines, inside, strict=True) if keep)
+            first = at[0]
+            while first > a and lines[first - 1].heading and not linked[first - 1]:
+                first -= 1
+            titles = [k for k in range(a, first) if lines[k].heading == "h1" and not linked[k]]
+            first = titles[-1] if titles else first  # a by-line may stand between a headline and the text
+            inside[first : at[-1] + 1] = ~linked[first : at[-1] + 1]
+    return "\n\n".join(line.text for line, keep in zip(lines, inside, strict=True) if keep)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tessera.llm.words import U64, _POWERS, mix, slices, text_bytes
 LENGTH = 1024
 GRID = 8  # lengths are planned in steps of eight tokens
 END = 0
+ADDED = {b"<|endoftext|>": 50256}  # tokens that the vocabulary has beside its ranks; they stand for themselves anywhere
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 KNOWN = 1 << 19  # distinct chunks whose tokens a worker remembers
@@ -46,7 +47,7 @@ class Tokens:
     """Token ids of texts by byte-level byte-pair encoding.
 
     A space before a visible character always starts a token, so texts are cut
-    there and each distinct chunk is encoded once.
+    there, and around added tokens, and each distinct chunk is encoded once.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -70,6 +71,16 @@ class Tokens:
         starts = np.zeros(len(raw), bool)
         starts[:-1] = (raw[:-1] == 32) & _VISIBLE[raw[1:]]
         starts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        data = raw.tobytes()
+        for token in ADDED:
+            at = data.find(token)
+            while at >= 0:
+                end = at + len(token)
+                if np.searchsorted(offsets, at, side="right") == np.searchsorted(offsets, end - 1, side="right"):  # in one text
+                    starts[at] = True
+                    starts[end : end + 1] = True
+                    starts[at - 1 : at] &= np.isin(at - 1, offsets)  # white space before the token stays together
+                at = data.find(token, end)
         first = np.flatnonzero(starts)
         up, down = _POWERS.upto(len(raw))
         hashes = mix(np.add.reduceat(_BYTE[raw] * up[: len(raw)], first) * down[first])
@@ -79,9 +90,10 @@ class Tokens:
         place = np.searchsorted(self.chunks, kinds)
         new = np.flatnonzero(place == np.searchsorted(self.chunks, kinds, side="right"))
         if len(new):
-            ends, data, lengths, known = np.append(first[1:], len(raw)), raw.tobytes(), [], len(self.ids)
+            ends, lengths, known = np.append(first[1:], len(raw)), [], len(self.ids)
             for n in at[new].tolist():
-                ids = self.encoding.encode_ordinary(data[first[n] : ends[n]].decode())
+                chunk = data[first[n] : ends[n]]
+                ids = [ADDED[chunk]] if chunk in ADDED else self.encoding.encode_ordinary(chunk.decode())
                 lengths.append(len(ids))
                 self.ids.extend(ids)
             self.start = np.insert(self.start, place[new], known + np.cumsum(lengths) - lengths)
