@@ -64,7 +64,8 @@ def matrix_shape(m: DataFrame, by: Keys = ()) -> DataFrame:
 
 
 def partial_products(
-    a: DataFrame, b: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS
+    a: DataFrame, b: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Every unsummed term ``A[i,k] * B[k,j]``; coordinates repeat.
 
@@ -73,15 +74,16 @@ def partial_products(
     """
     left = a.select(*by, F.col("i"), F.col("j").alias("_k"), F.col("v").alias("_a"))
     right = b.select(*by, F.col("i").alias("_k"), F.col("j"), F.col("v").alias("_b"))
-    joined = salted_join(left, right, [*by, "_k"], "i", "j", salts, hot_terms)
+    joined = salted_join(left, right, [*by, "_k"], "i", "j", salts, hot_terms, hot=hot)
     return joined.select(*by, "i", "j", (F.col("_a") * F.col("_b")).alias("v"))
 
 
 def matmul(
-    a: DataFrame, b: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS
+    a: DataFrame, b: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Sparse product; a cell exists exactly when at least one term does."""
-    return partial_products(a, b, by, salts, hot_terms).groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
+    return partial_products(a, b, by, salts, hot_terms, hot).groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
 
 
 def matvec(
@@ -107,7 +109,10 @@ def mirror(upper: DataFrame, by: Keys = (), i: str = "i", j: str = "j") -> DataF
     )
 
 
-def gram_rows(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
+def gram_rows(
+    m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms: int = DEFAULT_HOT_TERMS,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """``M Mᵀ``: inner products of all row pairs that share a column.
 
     Only pairs with ``i <= j`` are summed; the other triangle is mirrored.
@@ -115,7 +120,7 @@ def gram_rows(m: DataFrame, by: Keys = (), salts: int = DEFAULT_SALTS, hot_terms
     a = m.select(*by, "i", F.col("j").alias("_k"), F.col("v").alias("_a"))
     b = m.select(*by, F.col("i").alias("j"), F.col("j").alias("_k"), F.col("v").alias("_b"))
     upper = (
-        salted_join(a, b, [*by, "_k"], "i", "j", salts, hot_terms)
+        salted_join(a, b, [*by, "_k"], "i", "j", salts, hot_terms, hot=hot)
         .where(F.col("i") <= F.col("j"))
         .groupBy(*by, "i", "j")
         .agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))

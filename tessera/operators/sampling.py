@@ -55,39 +55,38 @@ def take(df: DataFrame, n: int, seed: int, key: str, by: Sequence[str] = ()) ->
     )
 
 
-def position_index(df: DataFrame, key: str, by: Sequence[str] = (), bucket_width: int = 1 << 16) -> DataFrame:
-    """Add ``_pos``, the 0-based position of each record in ``key`` order per group.
-
-    Positions come from prefix sums over key ranges of ``bucket_width``: a
-    window ranks records only inside one range, and a small table of range
-    counts, summed in order, gives each range its first position.
-    """
-    df = df.withColumn("_b", F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"))
-    counts = df.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*by, "_b").orderBy(key)
-    return (
-        df.withColumn("_r", F.row_number().over(inner))
-        .join(offsets, [*by, "_b"])
-        .withColumn("_pos", F.col("_off") + F.col("_r") - 1)
-        .drop("_b", "_r", "_off")
-    )
-
-
-def take_with_replacement(df: DataFrame, n: int, seed: int, key: str, by: Sequence[str] = ()) -> DataFrame:
+def take_with_replacement(
+    df: DataFrame, n: int, seed: int, key: str, by: Sequence[str] = (), bucket_width: int = 1 << 16
+) -> DataFrame:
     """Exactly ``n`` draws per non-empty group, with replacement.
 
     Draw ``d`` picks the record at position ``floor(u(seed, 0, d) * count)``
     in ``key`` order. Adds ``draw``; a record can be drawn more than once.
+
+    Counts of key ranges of ``bucket_width`` tell which range holds a drawn
+    position; only records of these ranges are ranked.
     """
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_c"))
-    draws = counts.select(*by, "_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias("draw"))
-    draws = draws.select(
-        *by, "draw", F.floor(keyed_uniform(seed, 0, F.col("draw")) * F.col("_c")).cast("bigint").alias("_pos")
+    df = df.withColumn("_b", F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = df.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n")).select(
+        *by, "_b", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")
+    )
+    draws = ranges.groupBy(*by).agg(F.sum("_n").alias("_c")).select(
+        *by, "_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias("draw")
+    )
+    position = F.floor(keyed_uniform(seed, 0, F.col("draw")) * F.col("_c")).cast("bigint")
+    # ranges and draws in order of position: the last range before a draw holds it
+    marks = ranges.select(*by, F.col("_first").alias("_pos"), F.struct("_b", "_first").alias("_range"), F.lit(None).cast("bigint").alias("draw"))
+    marks = marks.unionByName(draws.select(*by, position.alias("_pos"), "draw"), allowMissingColumns=True)
+    upto = Window.partitionBy(*by).orderBy("_pos", F.col("draw").asc_nulls_first())
+    drawn = (
+        marks.withColumn("_range", F.last("_range", ignorenulls=True).over(upto))
+        .where("draw is not null")
+        .select(*by, "draw", "_range._b", (F.col("_pos") - F.col("_range._first") + 1).alias("_nth"))
     )
-    positioned = position_index(df, key, by)
-    return positioned.join(draws, [*by, "_pos"]).drop("_pos")
+    near = df.join(drawn.select(*by, "_b").distinct(), [*by, "_b"], "left_semi")
+    ranked = near.withColumn("_nth", F.row_number().over(Window.partitionBy(*by, "_b").orderBy(key)))
+    return ranked.join(drawn, [*by, "_b", "_nth"]).drop("_b", "_nth")
 
 
 def schedule(

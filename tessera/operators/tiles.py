@@ -19,6 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.skew import DEFAULT_SALTS, salted_join
+
+# Tile pairs on one inner block beyond which they are split over several tasks.
+BUSY_PAIRS = 256
+
+
 def to_blocks(
     cells: DataFrame,
     by: Sequence[str] = (),
@@ -154,12 +160,15 @@ def block_matmul(
     rows_per_block: int = 1024,
     inner_per_block: int = 1024,
     cols_per_block: int = 1024,
+    busy_pairs: int = BUSY_PAIRS,
 ) -> DataFrame:
     """Product of two tiled matrices, returned as summed cells ``by..., i, j, v``.
 
     The tiles must share the inner block size: A's column tiles meet B's row
     tiles on the block index. Two tiles that meet with different inner sizes stop
-    the job: the matrices' shapes do not conform.
+    the job: the matrices' shapes do not conform. An inner block on which more
+    than ``busy_pairs`` pairs meet is split: the tiles of its longer side are dealt
+    over several tasks, those of the other side copied to each.
     """
     a = a_blocks.select(
         *by, F.col("bi").alias("a_bi"), F.col("bj").alias("_bk"), "n_rows",
@@ -171,7 +180,8 @@ def block_matmul(
     )
     mismatch = F.raise_error(F.lit("shapes do not conform: inner tile sizes differ")).cast("int")
     inner = F.when(F.col("n_inner") == F.col("_b_inner"), F.col("n_inner")).otherwise(mismatch)
-    pairs = a.join(b, [*by, "_bk"]).select(
+    met = salted_join(a, b, [*by, "_bk"], "a_bi", "b_bj", DEFAULT_SALTS, busy_pairs, sample_rate=1)
+    pairs = met.select(
         *by, "a_bi", "b_bj", "n_rows", inner.alias("n_inner"), "n_cols", "a_cells", "b_cells",
     )
     schema = T.StructType(
