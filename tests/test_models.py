@@ -244,6 +244,38 @@ def test_lasso_path_matches_numpy(spark, sf001, ref):
     assert mine.n_nonzero.iloc[0] == 0
 
 
+@pytest.mark.parametrize("fraction, budget", [(0.5, 1 << 26), (0.5, 0), (1.0, 0), (1.0, 1 << 26)])
+def test_round_batched_fit_of_a_wide_run_matches_numpy(spark, monkeypatch, tmp_path, fraction, budget):
+    """On the driver or the executors, every round is saved and a stopped fit goes on from there."""
+    monkeypatch.setattr(lasso, "MAX_ROUND_STATS", budget)
+    rng = np.random.default_rng(6)
+    n, d, steps, lam, eta = 40, 20_000, 7, 0.01, 0.2
+    dense = np.zeros((n, d))
+    for i in range(n):
+        dense[i, [0, *rng.integers(1, d, 5)]] = rng.normal(size=6)
+    y = dense[:, 0] * 2 + rng.normal(size=n)
+    rows = spark.createDataFrame(
+        [(1, 1, fraction, d, i, float(y[i]), np.flatnonzero(dense[i]).tolist(), dense[i][dense[i] != 0].tolist())
+         for i in range(n)],
+        "key long, seed long, fraction double, d long, i long, label double, indices array<long>, vals array<double>",
+    ).coalesce(2)
+    store, saved = lasso.RoundStore(spark, str(tmp_path / "state")), []
+
+    def save(index, runs):
+        store.save(index, runs)
+        saved.append(index)
+
+    lasso.ca_sfista(rows, [lasso.LassoRun(1, lam, eta, 3, 3, fraction, 1, d, n)], save)
+    run = lasso.LassoRun(1, lam, eta, steps, 3, fraction, 1, d, n)
+    store.restore([run])
+    assert run.done == 3
+    lasso.ca_sfista(rows, [run], save)
+    assert saved == [0, 1, 2]
+    want = _sfista(dense, y, np.arange(n), lam, eta, steps, fraction, 1)
+    assert np.any(want)
+    np.testing.assert_allclose(run.w, want, rtol=1e-9, atol=1e-12)
+
+
 @pytest.mark.parametrize("round_size", [1, 2, 7])
 def test_round_batched_iterates_equal_per_step_iterates(spark, sf001, round_size):
 
@@ -265,7 +297,9 @@ def test_logreg_score_matches_sql(spark, sf001, duck):
     assert_frames_match(got, want, ["model_id", "i"], rel=1e-12, abs_tol=1e-12)
 
 
-def test_path_of_a_wide_run_matches_numpy(spark):
+@pytest.mark.parametrize("budget", [0, 1 << 26])
+def test_path_of_a_wide_run_matches_numpy(spark, monkeypatch, budget):
+    monkeypatch.setattr(lasso, "MAX_ROUND_STATS", budget)
     rng = np.random.default_rng(4)
     n, d, steps, points, lam, eta = 40, 20_000, 3, 3, 0.01, 0.2
     where = [sorted({0, *rng.choice(d, 5, replace=False).tolist()}) for _ in range(n)]
