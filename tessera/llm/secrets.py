@@ -157,10 +157,11 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
 def scan_digest(documents: DataFrame) -> DataFrame:
     """Per document the number of finds of each fixed kind, their checksum and all spans as text."""
     found = find_secrets(documents.select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("secret_base", lambda s, r=rank: s["rank"] == r)).cast("long").alias(f"n_{kind}")
-        for rank, kind in enumerate(KINDS[:3])
-    ]
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("secret_base", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS[:3])]
     return found.select(
         "doc_id", *counts, F.sha2(written(F.col("secret_base")), 256).alias("base_sha256"),
         written(F.col("secret_spans")).alias("spans"),
