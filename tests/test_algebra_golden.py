@@ -177,3 +177,23 @@ def test_sparse_text_lines_keep_empty_rows(spark, x):
     got = {r.i: r.line for r in sparse_text_lines(x, shape).collect()}
     assert got == {0: "0:1.0 2:2.0", 1: "1:3.0 3:4.0 4:1.0", 2: "0:5.0 2:6.0", 3: "1:1.0 3:2.0",
                    4: "0:2.0 2:1.0 4:3.0", 5: "", 6: ""}
+
+
+def test_gram_of_many_matrices_moves_rows_not_pairs(spark):
+    rng = np.random.default_rng(6)
+    rows, want = [], {}
+    for d, n_rows, width in [("small", 3, 4), ("busy", 30, 40), ("busy", 2, 300), ("empty", 1, 0)]:
+        for r in range(n_rows):
+            idx = np.sort(rng.choice(320, width, replace=False)).tolist()
+            val = rng.integers(-3, 4, width).astype(float).tolist()
+            rows.append((d, r, idx, val))
+            for x, a in zip(idx, val, strict=True):
+                for y, b in zip(idx, val, strict=True):
+                    want[d, x, y] = want.get((d, x, y), 0.0) + a * b
+    df = spark.createDataFrame(rows, "d string, i bigint, indices array<bigint>, vals array<double>")
+    got = algebra.gram_from_rows(df, ["d"], row_id="i", long_row=60, salts=4)
+    assert {(r.d, r.i, r.j): r.v for r in got.collect()} == want
+    small = algebra.gram_from_rows(df.where("d = 'small'"), ["d"], row_id="i")
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert {(r.d, r.i, r.j): r.v for r in small.collect()} == {k: v for k, v in want.items() if k[0] == "small"}
+    assert ", j#" not in "".join(p.split(")")[0] for p in plan.split("hashpartitioning(")[1:])
