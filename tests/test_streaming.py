@@ -174,3 +174,12 @@ def test_lasso_refits_follow_the_files(spark, tmp_path, monkeypatch):
             lasso_stream.run_refits(spark, str(src), cat, runs, root)
     check([r for r in first if r[1] != "/a1"] + second[:35])
     check([r for r in first if r[1] != "/a1"] + second[:35])
+
+
+def test_a_file_keeps_half_of_its_gram_matrix(spark, tmp_path):
+    catalog = spark.createDataFrame([("a", 1, None)], "dataset string, index_base int, n_features int")
+    lines = spark.createDataFrame([("a", "/a", 1, 0, "1 1:2 3:4"), ("a", "/a", 1, 10, "0 3:5")], "dataset string, path string, file_mtime long, byte_offset long, line string")
+    state = libsvm_stream.LibsvmStreamState(spark, str(tmp_path / "state"), catalog)
+    state.apply(lines, 0)
+    assert {(r.i, r.j): r.v for r in spark.read.parquet(f"{state.root}/grams").collect()} == {(0, 0): 4.0, (0, 2): 8.0, (2, 2): 41.0}
+    assert {(r.i, r.j): r.v for r in libsvm_stream.current_gram(state).collect()} == {(0, 0): 4.0, (0, 2): 8.0, (2, 0): 8.0, (2, 2): 41.0}
