@@ -183,3 +183,15 @@ def test_a_file_keeps_half_of_its_gram_matrix(spark, tmp_path):
     state.apply(lines, 0)
     assert {(r.i, r.j): r.v for r in spark.read.parquet(f"{state.root}/grams").collect()} == {(0, 0): 4.0, (0, 2): 8.0, (2, 2): 41.0}
     assert {(r.i, r.j): r.v for r in libsvm_stream.current_gram(state).collect()} == {(0, 0): 4.0, (0, 2): 8.0, (2, 0): 8.0, (2, 2): 41.0}
+
+
+def test_plain_ingest_computes_no_gram_matrix(spark, odd, tmp_path):
+    from tessera.plans import streams
+
+    d, lines, catalog = odd
+    root = tmp_path / "state"
+    got = streams.libsvm_stream_ingest(spark, d, str(root)).toPandas()
+    assert_frames_match(got, libsvm_brute.read(lines, catalog, per_file=True), ["path", "line_no", "j"])
+    assert (root / "quarantine").exists() and not (root / "grams").exists()
+    gram = streams.streaming_gram_cols(spark, d, str(root)).toPandas()
+    assert_frames_match(gram, datasets.gram_cols(spark, d).toPandas(), ["dataset", "i", "j"], rel=1e-9, abs_tol=1e-8)
