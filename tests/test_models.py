@@ -120,6 +120,20 @@ def test_sampled_gram_stats_one_step(spark, sf001, ref):
     np.testing.assert_allclose(dense, S, rtol=1e-9, atol=1e-9)
 
 
+def test_runs_that_draw_the_same_rows_share_their_statistics(spark, sf001, ref, monkeypatch):
+    asked = []
+    real = lasso.sampled_gram_stats
+    monkeypatch.setattr(lasso, "sampled_gram_stats", lambda rows, plan, **k: asked.append(plan.toPandas()) or real(rows, plan, **k))
+    monkeypatch.setattr(lasso, "STEP_ROWS", 64)  # several parts a step
+    got = solvers.sampled_gram_stats(spark, sf001)
+    first, second = ref["runs"][(ref["runs"].dataset == "news_pixels_v8") & (ref["runs"].fraction < 1)].run_id
+    one, other = (got.where(f"run_id = {r} and step = 3").drop("run_id").toPandas() for r in (first, second))
+    one, other = (f.sort_values(["a", "b"], ignore_index=True) for f in (one, other))
+    assert len(one) and one[["m", "a", "b"]].equals(other[["m", "a", "b"]])
+    np.testing.assert_allclose(one.v, other.v)
+    assert len({first, second} & set(asked[0].key)) == 1 and asked[0].parts.max() > 1
+
+
 def test_embedding_lasso_recovers_planted_support(spark, sf001):
     got = solvers.embedding_lasso_planted_sampled(spark, sf001).toPandas()
     nz = got[got.w != 0]
