@@ -197,3 +197,12 @@ def test_gram_of_many_matrices_moves_rows_not_pairs(spark):
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert {(r.d, r.i, r.j): r.v for r in small.collect()} == {k: v for k, v in want.items() if k[0] == "small"}
     assert ", j#" not in "".join(p.split(")")[0] for p in plan.split("hashpartitioning(")[1:])
+
+
+def test_short_rows_of_a_large_matrix_are_summed_once(spark):
+    rows = [("d", r, [r % 3, 3 + r % 5, 8 + r % 7], [1.0, 2.0, float(r)]) for r in range(40)]
+    df = spark.createDataFrame(rows, "d string, i bigint, indices array<bigint>, vals array<double>")
+    got = algebra.gram_upper(df, ["d"], row_id="i", long_row=10, salts=4)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, algebra.gram_upper(df, ["d"]).collect()))
+    by_cell = got._jdf.queryExecution().optimizedPlan().children().last().toString()
+    assert "Aggregate" in by_cell and "_p#" not in by_cell
