@@ -1,10 +1,11 @@
 """Tiled layout and tile-by-tile products.
 
 :func:`to_blocks` packs the cells of each matrix into fixed-size tiles (edge
-tiles are smaller, empty tiles absent). :func:`block_matmul` joins the tiles of
-two matrices on the contracted block index and multiplies each tile pair with
+tiles are smaller, empty tiles absent). :func:`block_matmul` brings together the
+tiles of two matrices that share an inner index and multiplies each tile pair with
 NumPy inside an Arrow batch function, choosing a dense or a sparse kernel by the
-pair's term count. Partial tile products are summed by cell with a partial and
+pair's term count. Tiles of very sparse matrices hold a few cells each, and most of
+those on one inner block have no index in common: such pairs are never formed. Partial tile products are summed by cell with a partial and
 final aggregate, and only cells that received a term are emitted, so the result
 equals the cell-wise :func:`tessera.operators.algebra.matmul` at any tile size.
 """
@@ -24,6 +25,12 @@ from tessera.operators.skew import DEFAULT_SALTS, salted_join
 # Tile pairs on one inner block beyond which they are split over several tasks.
 BUSY_PAIRS = 256
 
+# A tile pair with more terms is multiplied on its own, smaller ones many at a time.
+LARGE_PAIR = 1 << 14
+
+# Terms of small tile pairs that are held in memory at a time.
+TERMS_AT_ONCE = 1 << 21
+
 
 def to_blocks(
     cells: DataFrame,
@@ -121,38 +128,88 @@ def _cells_of(list_arr: pa.ListArray):
     )
 
 
-def _multiply_pairs(by: Sequence[str], R: int, C: int):
+def _small_products(pair, a_r, b_c, a_v, b_v, lo, counts, n_cols: int):
+    """Summed cells ``(pair, r, c, v)`` of many tile pairs at once.
+
+    Every cell of A is given with its pair and the run ``lo, counts`` of the cells of B that it meets.
+    """
+    a_idx = np.repeat(np.arange(len(pair)), counts)
+    b_idx = np.arange(len(a_idx)) + np.repeat(lo - np.cumsum(counts) + counts, counts)
+    rows, row = np.unique(np.stack([pair, a_r]), axis=1, return_inverse=True)
+    key, inv = np.unique(row.reshape(-1)[a_idx] * n_cols + b_c[b_idx], return_inverse=True)
+    sums = np.bincount(inv, weights=a_v[a_idx] * b_v[b_idx], minlength=len(key))
+    at, r = rows[:, key // n_cols]
+    return at, r, key % n_cols, sums
+
+
+def _multiply_pairs(by: Sequence[str], R: int, K: int, C: int):
+    def products(batch):
+        """``(pair, r, c, v)`` arrays; large pairs one at a time, the others together."""
+        a_off, a_r, a_c, a_v = _cells_of(batch.column("a_cells"))
+        b_off, b_r, b_c, b_v = _cells_of(batch.column("b_cells"))
+        n_rows, n_inner, n_cols = (
+            batch.column(c).to_numpy(zero_copy_only=False) for c in ("n_rows", "n_inner", "n_cols")
+        )
+        every = np.arange(batch.num_rows)
+        a_own, b_own = slice(a_off[0], a_off[-1]), slice(b_off[0], b_off[-1])
+        pair = np.repeat(every, np.diff(a_off))
+        met = pair * K + a_c[a_own]
+        inner = np.repeat(every, np.diff(b_off)) * K + b_r[b_own]
+        order = np.argsort(inner, kind="stable")
+        lo = np.searchsorted(inner[order], met, "left")
+        counts = np.searchsorted(inner[order], met, "right") - lo
+        terms = np.bincount(pair, weights=counts, minlength=batch.num_rows).astype(np.int64)
+        large = terms > LARGE_PAIR
+        for row in np.flatnonzero(large):
+            sa, sb = slice(a_off[row], a_off[row + 1]), slice(b_off[row], b_off[row + 1])
+            r, c, v = tile_product(
+                a_r[sa], a_c[sa], a_v[sa], b_r[sb], b_c[sb], b_v[sb],
+                int(n_rows[row]), int(n_inner[row]), int(n_cols[row]),
+            )
+            yield np.full(len(v), row), r, c, v
+        part = np.cumsum(np.where(large, 0, terms)) // TERMS_AT_ONCE
+        kept = (counts > 0) & ~large[pair]
+        ar, av, bc, bv = a_r[a_own].astype(np.int64), a_v[a_own], b_c[b_own][order].astype(np.int64), b_v[b_own][order]
+        for p in np.unique(part[pair[kept]]):
+            own = kept & (part[pair] == p)
+            yield _small_products(pair[own], ar[own], bc, av[own], bv, lo[own], counts[own], C)
+
     def run(batches):
         for batch in batches:
-            a_off, a_r, a_c, a_v = _cells_of(batch.column("a_cells"))
-            b_off, b_r, b_c, b_v = _cells_of(batch.column("b_cells"))
+            if not batch.num_rows:
+                continue
             a_bi = batch.column("a_bi").to_numpy(zero_copy_only=False)
             b_bj = batch.column("b_bj").to_numpy(zero_copy_only=False)
-            n_rows = batch.column("n_rows").to_numpy(zero_copy_only=False)
-            n_cols = batch.column("n_cols").to_numpy(zero_copy_only=False)
-            n_inner = batch.column("n_inner").to_numpy(zero_copy_only=False)
-            out_i, out_j, out_v, take = [], [], [], []
-            for row in range(batch.num_rows):
-                sa = slice(a_off[row], a_off[row + 1])
-                sb = slice(b_off[row], b_off[row + 1])
-                r, c, v = tile_product(
-                    a_r[sa], a_c[sa], a_v[sa], b_r[sb], b_c[sb], b_v[sb],
-                    int(n_rows[row]), int(n_inner[row]), int(n_cols[row]),
-                )
-                out_i.append(a_bi[row] * R + r.astype(np.int64))
-                out_j.append(b_bj[row] * C + c.astype(np.int64))
-                out_v.append(v)
-                take.append(np.full(len(v), row, dtype=np.int64))
-            idx = pa.array(np.concatenate(take) if take else np.empty(0, np.int64))
-            cols = {k: batch.column(k).take(idx) for k in by}
-            cols["i"] = pa.array(np.concatenate(out_i) if out_i else np.empty(0, np.int64), pa.int64())
-            cols["j"] = pa.array(np.concatenate(out_j) if out_j else np.empty(0, np.int64), pa.int64())
-            cols["v"] = pa.array(np.concatenate(out_v) if out_v else np.empty(0, np.float64), pa.float64())
-            yield pa.RecordBatch.from_pydict(cols)
+            for at, r, c, v in products(batch):
+                cols = {k: batch.column(k).take(pa.array(at)) for k in by}
+                cols["i"] = pa.array(a_bi[at] * R + r.astype(np.int64), pa.int64())
+                cols["j"] = pa.array(b_bj[at] * C + c.astype(np.int64), pa.int64())
+                cols["v"] = pa.array(v, pa.float64())
+                yield pa.RecordBatch.from_pydict(cols)
 
     return run
 
 
+def _sharing_pairs(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pairs of tiles that are not both full, one for each inner index that they share, with its cells only."""
+    def by_index(df: DataFrame, cells: str, inner: str) -> DataFrame:
+        at = df.withColumn("_k", F.explode(F.array_distinct(f"{cells}.{inner}")))
+        return at.withColumn(cells, F.filter(cells, lambda cell: cell[inner] == F.col("_k")))
+
+    met = salted_join(by_index(a, "a_cells", "c"), by_index(b, "b_cells", "r"), [*keys, "_k"], "a_bi", "b_bj")
+    return met.where(~(F.col("_a_full") & F.col("_b_full")))
+
+
+def _conformity(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """No rows; stops the job if tiles of both sides on one inner block differ in their inner size."""
+    sizes = a.select(*keys, F.col("n_inner").alias("_a"), F.lit(None).cast("int").alias("_b")).unionByName(
+        b.select(*keys, F.lit(None).cast("int").alias("_a"), F.col("_b_inner").alias("_b"))
+    )
+    mismatch = F.raise_error(F.lit("shapes do not conform: inner tile sizes differ")).cast("boolean")
+    found = sizes.groupBy(*keys).agg(F.max("_a").alias("_a"), F.max("_b").alias("_b"))
+    return found.where(F.when(F.col("_a") != F.col("_b"), mismatch).otherwise(F.lit(False)))
+
+
 def block_matmul(
     a_blocks: DataFrame,
     b_blocks: DataFrame,
@@ -164,31 +221,36 @@ def block_matmul(
 ) -> DataFrame:
     """Product of two tiled matrices, returned as summed cells ``by..., i, j, v``.
 
-    The tiles must share the inner block size: A's column tiles meet B's row
-    tiles on the block index. Two tiles that meet with different inner sizes stop
-    the job: the matrices' shapes do not conform. An inner block on which more
-    than ``busy_pairs`` pairs meet is split: the tiles of its longer side are dealt
-    over several tasks, those of the other side copied to each.
+    The tiles are read several times, so store them first if they are costly to build.
+    They must share the inner block size: A's column tiles meet B's row
+    tiles on the block index. Two tiles on one inner block with different inner sizes stop
+    the job: the matrices' shapes do not conform.
+
+    Full tiles, with a cell or more per inner index, meet all full tiles on their inner
+    block. If these are more than ``busy_pairs`` pairs, the tiles of the block's longer side
+    are dealt over several tasks, those of the other side copied to each. A sparser tile
+    meets others only at the inner indices that they share, so there are never more pairs than terms.
     """
     a = a_blocks.select(
         *by, F.col("bi").alias("a_bi"), F.col("bj").alias("_bk"), "n_rows",
         F.col("n_cols").alias("n_inner"), F.col("cells").alias("a_cells"),
+        (F.size("cells") >= F.col("n_cols")).alias("_a_full"),
     )
     b = b_blocks.select(
         *by, F.col("bi").alias("_bk"), F.col("bj").alias("b_bj"),
         F.col("n_rows").alias("_b_inner"), "n_cols", F.col("cells").alias("b_cells"),
+        (F.size("cells") >= F.col("n_rows")).alias("_b_full"),
     )
-    mismatch = F.raise_error(F.lit("shapes do not conform: inner tile sizes differ")).cast("int")
-    inner = F.when(F.col("n_inner") == F.col("_b_inner"), F.col("n_inner")).otherwise(mismatch)
-    met = salted_join(a, b, [*by, "_bk"], "a_bi", "b_bj", DEFAULT_SALTS, busy_pairs, sample_rate=1)
-    pairs = met.select(
-        *by, "a_bi", "b_bj", "n_rows", inner.alias("n_inner"), "n_cols", "a_cells", "b_cells",
-    )
+    keys = [*by, "_bk"]
+    full = salted_join(a.where("_a_full"), b.where("_b_full"), keys, "a_bi", "b_bj", DEFAULT_SALTS, busy_pairs, sample_rate=1)
+    columns = [*by, "a_bi", "b_bj", "n_rows", "n_inner", "n_cols", "a_cells", "b_cells"]
+    pairs = full.select(*columns).unionByName(_sharing_pairs(a, b, keys).select(*columns))
     schema = T.StructType(
         [pairs.schema[k] for k in by]
         + [T.StructField("i", T.LongType()), T.StructField("j", T.LongType()), T.StructField("v", T.DoubleType())]
     )
     partial = pairs.mapInArrow(
-        _multiply_pairs(list(by), int(rows_per_block), int(cols_per_block)), schema
+        _multiply_pairs(list(by), int(rows_per_block), int(inner_per_block), int(cols_per_block)), schema
     )
-    return partial.groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
+    product = partial.groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
+    return product.unionByName(_conformity(a, b, keys).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))

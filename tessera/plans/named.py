@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import keyed_uniform_sql
 from tessera.functions.text import number_text
 from tessera.operators import algebra, profile, sampling, similar, stepped, tiles
-from tessera.session import output_dir
+from tessera.session import checkpoint_root, output_dir
 from tessera.sources.matrices import named_matrices
 
 BY = ["mat"]
@@ -76,9 +76,15 @@ def _square_shape(a: DataFrame) -> DataFrame:
     return algebra.matrix_shape(a, BY).select(*BY, side.alias("n_rows"), side.alias("n_cols"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept under the checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def block_matmul(spark: SparkSession, data_dir: str) -> DataFrame:
     a = cells(spark, data_dir)
-    blocks = tiles.to_blocks(a, BY, BLOCK, BLOCK, _square_shape(a))
+    blocks = _stored(tiles.to_blocks(a, BY, BLOCK, BLOCK, _square_shape(a)))
     return tiles.block_matmul(blocks, blocks, BY, BLOCK, BLOCK, BLOCK)
 
 

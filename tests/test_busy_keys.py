@@ -73,3 +73,17 @@ def test_draws_with_replacement_equal_brute_force(spark, width):
     assert len(rows) == 60 and {(r.g, r.draw, r.i) for r in rows} == want and all(r.label == -r.i for r in rows)
     assert sampling.take_with_replacement(df.where("false"), 3, 1, "i", ["g"]).isEmpty()
     assert sampling.take_with_replacement(df.where("g = 'large'"), 3, 1, "i").count() == 3
+
+
+def test_sparse_tiles_meet_only_where_they_share_an_index(spark):
+    # every row tile of a and column tile of b lies on inner block 0, each on an index of its own
+    n = 64
+    a = spark.createDataFrame([(16 * k, k, 2.0) for k in range(n)], "i long, j long, v double")
+    b = spark.createDataFrame([(k, 16 * k + 1, 3.0) for k in range(n)], "i long, j long, v double")
+    shape = {"rows_per_block": 16, "cols_per_block": n}
+    blocks = tiles.to_blocks(a, **shape), tiles.to_blocks(b, rows_per_block=n, cols_per_block=16)
+    left = blocks[0].select("bi", F.col("bj").alias("_bk"), F.col("bi").alias("a_bi"), F.col("cells").alias("a_cells"), F.lit(False).alias("_a_full"))
+    right = blocks[1].select(F.col("bi").alias("_bk"), F.col("bj").alias("b_bj"), F.col("cells").alias("b_cells"), F.lit(False).alias("_b_full"))
+    assert tiles._sharing_pairs(left, right, ["_bk"]).count() == n
+    got = tiles.block_matmul(*blocks, rows_per_block=16, inner_per_block=n, cols_per_block=16)
+    assert sorted(map(tuple, got.collect())) == [(16 * k, 16 * k + 1, 6.0) for k in range(n)]
