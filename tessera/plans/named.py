@@ -93,8 +93,8 @@ def split_block_matmul(spark: SparkSession, data_dir: str) -> DataFrame:
     a = cells(spark, data_dir)
     shape = _square_shape(a)
     b = sampling.split(a, [0.7, 0.3], 11, ["i", "j"]).where(F.col("split") == 1).drop("split")
-    a_blocks = tiles.to_blocks(a, BY, BLOCK, BLOCK, shape)
-    b_blocks = tiles.to_blocks(b, BY, BLOCK, BLOCK, shape)
+    a_blocks = _stored(tiles.to_blocks(a, BY, BLOCK, BLOCK, shape))
+    b_blocks = _stored(tiles.to_blocks(b, BY, BLOCK, BLOCK, shape))
     return tiles.block_matmul(a_blocks, b_blocks, BY, BLOCK, BLOCK, BLOCK)
 
 
