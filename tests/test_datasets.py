@@ -244,3 +244,27 @@ def test_export_train_test(spark, sf001, ref):
 
 def test_rows_to_entries_round_trip(spark, sf001, ref):
     assert_frames_match(datasets.rows_to_entries(spark, sf001).toPandas(), ref["cells"], ["dataset", "i", "j"])
+
+
+def test_dense_rows_are_built_a_few_at_a_time():
+    import pyarrow as pa
+
+    from tessera.operators import layout
+
+    n, width = 2000, 4096
+    cells = [None if i % 3 == 0 else [i % width, width - 1] for i in range(n)]
+    batch = pa.RecordBatch.from_pydict({
+        "i": pa.array(range(n), pa.int64()),
+        "indices": pa.array(cells, pa.list_(pa.int64())),
+        "vals": pa.array([c and [1.0, 2.0] for c in cells], pa.list_(pa.float64())),
+        "_width": pa.array([width] * n, pa.int64()),
+    })
+    seen = 0
+    for part in layout._scatter([batch]):
+        assert part.num_rows * width <= layout.DENSE_CELLS
+        for i, vals in zip(part.column("i").to_pylist(), part.column("vals")):
+            got = vals.values.to_numpy()
+            want = {} if i % 3 == 0 else {i % width: 1.0, width - 1: 2.0}
+            assert len(got) == width and {int(j): got[j] for j in got.nonzero()[0]} == want
+            seen += 1
+    assert seen == n
