@@ -37,6 +37,13 @@ def test_steps_give_the_same_product_with_their_hub_split(hub, product):
     assert same(plain, split)
 
 
+def test_cells_of_one_partition_are_drawn_in_several_tasks(hub):
+    drawn = stepped._dealt(hub.coalesce(1)).select(F.spark_partition_id().alias("task"))
+    assert drawn.distinct().count() > 1
+    plan = stepped.sampled_gram_rows(hub.coalesce(1), by=["mat"], **OPTIONS)._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression" in plan
+
+
 def test_steps_give_the_same_vector_with_their_hub_split(hub):
     labels = hub.select("mat", "i").distinct().withColumn("label", F.lit(1.0) + F.col("i") % 2)
     plain = stepped.sampled_matvec(hub, labels, by=["mat"], **OPTIONS)
