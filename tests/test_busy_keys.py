@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import keyed_uniform
+from tessera.functions.hashing import key_text, keyed_uniform, keyed_uniform_py, text_below
 from tessera.operators import sampling, stepped, tiles
 
 OPTIONS = {"steps": 4, "round_size": 3, "fraction": 0.5, "seed": 1}
@@ -94,3 +94,25 @@ def test_sparse_tiles_meet_only_where_they_share_an_index(spark):
     assert tiles._sharing_pairs(left, right, ["_bk"]).count() == n
     got = tiles.block_matmul(*blocks, rows_per_block=16, inner_per_block=n, cols_per_block=16)
     assert sorted(map(tuple, got.collect())) == [(16 * k, 16 * k + 1, 6.0) for k in range(n)]
+
+
+def test_labels_are_drawn_only_where_a_column_meets_them(spark, monkeypatch):
+    cells = spark.createDataFrame([(i, j, 1.0 + j) for i in range(30) for j in range(3)], "i long, j long, v double")
+    labels = spark.range(500).select(F.col("id").alias("i"), F.lit(2.0).alias("label"))
+    drawn, real = [], stepped.schedule
+    monkeypatch.setattr(stepped, "schedule", lambda df, *a, **k: drawn.append(df.count()) or real(df, *a, **k))
+    got = {(r.round, r.step, r.i): r.v for r in stepped.sampled_matvec(cells, labels, **OPTIONS).collect()}
+    want = {}
+    for step in range(1, 5):
+        for i, j in np.ndindex(30, 3):
+            if keyed_uniform_py(1, step, j) < 0.5 and keyed_uniform_py(1, step, i, j) < 0.5:
+                at = (step - 1) // 3, step, i
+                want[at] = want.get(at, 0.0) + (1.0 + j) * 2.0
+    assert got == want and drawn == [3]
+
+
+@pytest.mark.parametrize("fraction", [0.0, 1e-12, 0.2, 0.5, 1.0, 1.5])
+def test_draws_by_text_equal_draws_by_number(spark, fraction):
+    ids = spark.range(2000)
+    by_text = ids.where(text_below(key_text(1, 7, F.col("id")), fraction))
+    assert sorted(r.id for r in by_text.collect()) == [i for i in range(2000) if keyed_uniform_py(1, 7, i) < fraction]
