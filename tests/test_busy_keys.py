@@ -111,6 +111,16 @@ def test_labels_are_drawn_only_where_a_column_meets_them(spark, monkeypatch):
     assert got == want and drawn == [3]
 
 
+def test_cells_that_meet_no_other_are_not_drawn(spark, monkeypatch):
+    # 0 -> 1 -> 2 is the only chain; all other cells end where no row begins
+    cells = spark.createDataFrame([(0, 1, 2.0), (1, 2, 3.0)] + [(i, 10**6 + i, 1.0) for i in range(10, 200)], "i long, j long, v double")
+    drawn, real = [], stepped.draw
+    monkeypatch.setattr(stepped, "draw", lambda df, *a, **k: drawn.append(df.count()) or real(df, *a, **k))
+    got = sorted((r.round, r.step, r.i, r.j, r.v) for r in stepped.batched_products(cells, **OPTIONS).collect())
+    steps = [k for k in range(1, 5) if max(keyed_uniform_py(1, k, 0, 1), keyed_uniform_py(1, k, 1, 2)) < 0.5]
+    assert got == [((k - 1) // 3, k, 0, 2, 6.0) for k in steps] and drawn == [1, 1, 1, 1]
+
+
 @pytest.mark.parametrize("fraction", [0.0, 1e-12, 0.2, 0.5, 1.0, 1.5])
 def test_draws_by_text_equal_draws_by_number(spark, fraction):
     ids = spark.range(2000)
